@@ -219,3 +219,40 @@ def time_per_fact(spark: SparkSession, root: str) -> DataFrame:
     log = tables.activity_log(spark, root)
     fact = star.songplays_hashed(star.plays_of(log), tables.song_catalog(spark, root))
     return star.time_per_fact(fact)
+
+
+# First-wins songs (first eligible record by file path) and last-wins artists
+# (last eligible record by file path), as SQL common table expressions.
+CATALOG_DIMENSIONS_CTE = """
+first_songs AS (
+  SELECT song_id, title, artist_id, year, duration FROM (
+    SELECT song_id, title, artist_id, year, CAST(duration AS FLOAT) AS duration,
+           row_number() OVER (PARTITION BY song_id
+                              ORDER BY file_path, title, artist_id, year, CAST(duration AS FLOAT)) AS rn
+    FROM song_catalog
+    WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL)
+  WHERE rn = 1),
+last_artists AS (
+  SELECT artist_id, name, location, latitude, longitude FROM (
+    SELECT artist_id, artist_name AS name, artist_location AS location,
+           CAST(artist_latitude AS DECIMAL(18,10)) AS latitude,
+           CAST(artist_longitude AS DECIMAL(18,10)) AS longitude,
+           row_number() OVER (PARTITION BY artist_id
+                              ORDER BY file_path DESC, artist_name DESC, artist_location DESC,
+                                       artist_latitude DESC, artist_longitude DESC) AS rn
+    FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL)
+  WHERE rn = 1),
+song_lookup AS (
+  SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id,
+         arg_min(s.artist_id, s.song_id) AS artist_id
+  FROM first_songs s JOIN last_artists a USING (artist_id)
+  GROUP BY s.title, a.name, s.duration)
+"""
+
+SONGS_FIRST_WINS_SQL = "WITH " + CATALOG_DIMENSIONS_CTE + " SELECT * FROM first_songs"
+ARTISTS_LAST_WINS_SQL = "WITH " + CATALOG_DIMENSIONS_CTE + " SELECT * FROM last_artists"
+CATALOG_SONG_ARTIST_JOIN_SQL = (
+    "WITH " + CATALOG_DIMENSIONS_CTE
+    + " SELECT s.song_id, s.title, s.duration, s.artist_id, a.name"
+    " FROM first_songs s JOIN last_artists a USING (artist_id)"
+)

@@ -180,3 +180,19 @@ SELECT song_id, title, artist_id, artist_name, artist_location, artist_latitude,
        artist_longitude, duration, year, num_songs, file_path FROM song_catalog
 """
 
+
+
+def _lookup_sql() -> str:
+    from starforge.plans.dimensions import CATALOG_DIMENSIONS_CTE
+
+    return CATALOG_DIMENSIONS_CTE
+
+
+PLAY_SONG_LOOKUP_SQL = (
+    "WITH " + _lookup_sql() + """,
+keys AS (SELECT DISTINCT song, artist, length FROM activity_log WHERE page = 'NextSong')
+SELECT k.song, k.artist, k.length, l.song_id, l.artist_id
+FROM keys k LEFT JOIN song_lookup l
+  ON l.title = k.song AND l.name = k.artist AND l.duration = CAST(k.length AS FLOAT)
+"""
+)
