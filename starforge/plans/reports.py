@@ -408,3 +408,46 @@ GROUP BY artist, auth, firstName, gender, itemInSession, lastName, length, level
          userAgent, userId, file_path
 HAVING count(*) > 1
 """
+
+
+def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every JSON data file of the landing area with the rows it yielded,
+    empty files included; kind from the top folder."""
+    from starforge.sources.files import file_manifest as manifest
+
+    prepare(spark)
+    listing = tables.load(spark, root, "landing_files").where(F.col("file_path").endswith(".json"))
+    rows = (
+        tables.load(spark, root, "song_catalog").where(F.col("file_path").startswith("song_data/"))
+        .select("file_path")
+        .unionByName(
+            tables.load(spark, root, "activity_log").where(F.col("file_path").startswith("log_data/"))
+            .select("file_path")
+        )
+        .unionByName(
+            tables.load(spark, root, "raw_log_lines").where(F.col("file_path").startswith("incoming/"))
+            .select("file_path")
+        )
+    )
+    top = F.split("file_path", "/")[0]
+    kind = (
+        F.when(top == "song_data", F.lit("song"))
+        .when(top == "log_data", F.lit("log"))
+        .when(top == "incoming", F.lit("incoming"))
+    )
+    return manifest(listing, rows).select("file_path", kind.alias("kind"), "n_rows")
+
+
+FILE_MANIFEST_SQL = """
+WITH r AS (
+  SELECT file_path FROM song_catalog WHERE file_path LIKE 'song_data/%'
+  UNION ALL SELECT file_path FROM activity_log WHERE file_path LIKE 'log_data/%'
+  UNION ALL SELECT file_path FROM raw_log_lines WHERE file_path LIKE 'incoming/%'),
+c AS (SELECT file_path, count(*) AS n FROM r GROUP BY file_path)
+SELECT f.file_path,
+       CASE split_part(f.file_path, '/', 1) WHEN 'song_data' THEN 'song'
+            WHEN 'log_data' THEN 'log' WHEN 'incoming' THEN 'incoming' END AS kind,
+       coalesce(c.n, 0) AS n_rows
+FROM landing_files f LEFT JOIN c USING (file_path)
+WHERE f.file_path LIKE '%.json'
+"""
