@@ -73,7 +73,10 @@ def plays_of(log: DataFrame) -> DataFrame:
 
 
 def _catalog_order(catalog: DataFrame) -> list:
-    order = [F.col("file_path")]
+    """Arrival order of catalogue records: file arrival time when known, file
+    path, then position within the file when known."""
+    order = [F.col("modified_at")] if "modified_at" in catalog.columns else []
+    order.append(F.col("file_path"))
     if "_pos" in catalog.columns:
         order.append(F.col("_pos"))
     return order
@@ -175,9 +178,10 @@ def users_latest(plays: DataFrame) -> DataFrame:
     )
 
 
-def user_batch(plays: DataFrame) -> DataFrame:
+def user_batch(plays: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Plays that can update the users dimension: a whole-number user id and
     non-null names and level, with their arrival-order columns."""
+    order = order or LOG_ARRIVAL
     return plays.where(
         text_to_int("userId").isNotNull()
         & F.col("firstName").isNotNull()
@@ -186,16 +190,18 @@ def user_batch(plays: DataFrame) -> DataFrame:
     ).select(
         text_to_int("userId").alias("user_id"),
         *[F.col(s).alias(t) for s, t in USER_RENAME.items()],
-        *LOG_ARRIVAL,
+        *order,
     )
 
 
-def users_upsert(target: DataFrame, plays: DataFrame) -> DataFrame:
+def users_upsert(target: DataFrame, plays: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Merge users: stored names and gender stay; a new user takes them from
-    their first play; ``level`` comes from the user's last play."""
+    their first play; ``level`` comes from the user's last play in arrival
+    ``order`` (default: file path, ts, session, position)."""
+    order = order or LOG_ARRIVAL
     cols = ["user_id", "first_name", "last_name", "gender", "level"]
     t = target.select(F.col("user_id").cast("int").alias("user_id"), *cols[1:])
-    return upsert_columns(t, user_batch(plays), ["user_id"], ["level"], LOG_ARRIVAL)
+    return upsert_columns(t, user_batch(plays, order), ["user_id"], ["level"], order)
 
 
 def users_new(target: DataFrame, plays: DataFrame) -> DataFrame:
