@@ -228,7 +228,7 @@ first_songs AS (
   SELECT song_id, title, artist_id, year, duration FROM (
     SELECT song_id, title, artist_id, year, CAST(duration AS FLOAT) AS duration,
            row_number() OVER (PARTITION BY song_id
-                              ORDER BY file_path, title, artist_id, year, CAST(duration AS FLOAT)) AS rn
+                              ORDER BY file_path, title, artist_id, year NULLS FIRST, CAST(duration AS FLOAT) NULLS FIRST) AS rn
     FROM song_catalog
     WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL)
   WHERE rn = 1),

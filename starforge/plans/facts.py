@@ -147,10 +147,10 @@ def fact_serial_key_append(spark: SparkSession, root: str) -> DataFrame:
 FACT_SERIAL_KEY_APPEND_SQL = """
 WITH p AS (SELECT file_path, ts, sessionId, itemInSession FROM activity_log
            WHERE page = 'NextSong' AND ts IS NOT NULL),
-b1 AS (SELECT row_number() OVER (ORDER BY file_path, ts, sessionId, itemInSession) AS songplay_id, *
+b1 AS (SELECT row_number() OVER (ORDER BY file_path, ts NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST) AS songplay_id, *
        FROM p WHERE file_path LIKE 'log_data/2018/%'),
 b2 AS (SELECT (SELECT count(*) FROM b1)
-              + row_number() OVER (ORDER BY file_path, ts, sessionId, itemInSession) AS songplay_id, *
+              + row_number() OVER (ORDER BY file_path, ts NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST) AS songplay_id, *
        FROM p WHERE file_path LIKE 'log_data/2019/%')
 SELECT songplay_id, file_path, ts, sessionId AS session_id, itemInSession AS item_in_session FROM b1
 UNION ALL

@@ -195,7 +195,11 @@ p AS (SELECT * FROM activity_log
       WHERE page = 'NextSong' AND ts IS NOT NULL
         AND regexp_full_match(trim(userId), '[+-]?[0-9]+')
         AND TRY_CAST(trim(userId) AS INTEGER) IS NOT NULL)
-SELECT row_number() OVER (ORDER BY p.file_path, p.ts, p.sessionId, p.itemInSession) AS songplay_id,
+SELECT row_number() OVER (ORDER BY p.file_path, p.ts, p.sessionId NULLS FIRST, p.itemInSession NULLS FIRST,
+                     p.artist NULLS FIRST, p.auth NULLS FIRST, p.firstName NULLS FIRST, p.gender NULLS FIRST,
+                     p.lastName NULLS FIRST, p.length NULLS FIRST, p.level NULLS FIRST, p.location NULLS FIRST,
+                     p.method NULLS FIRST, p.page NULLS FIRST, p.registration NULLS FIRST, p.song NULLS FIRST,
+                     p.status NULLS FIRST, p.userAgent NULLS FIRST, p.userId NULLS FIRST) AS songplay_id,
        make_timestamp(p.ts * 1000) AS start_time, CAST(trim(p.userId) AS INTEGER) AS user_id,
        p.level, l.song_id, l.artist_id, p.sessionId AS session_id, p.location,
        p.userAgent AS user_agent

@@ -309,7 +309,7 @@ USER_LEVEL_CHANGES_SQL = """
 WITH e AS (
   SELECT userId, ts, level,
          lag(level) OVER (PARTITION BY userId
-                          ORDER BY ts, file_path, sessionId, itemInSession) AS prev
+                          ORDER BY ts, file_path, sessionId NULLS FIRST, itemInSession NULLS FIRST) AS prev
   FROM activity_log
   WHERE userId <> '' AND ts IS NOT NULL AND level IS NOT NULL)
 SELECT userId AS user_id, make_timestamp(ts * 1000) AS changed_at,

@@ -38,6 +38,12 @@ from starforge.operators.merge import first_per_key, last_per_key, upsert_column
 
 # Arrival order of log rows: file, then event time, session and position.
 LOG_ARRIVAL = ["file_path", "ts", "sessionId", "itemInSession"]
+# Rows equal in arrival order but different in content are ordered by their
+# other fields, so keys never depend on how rows were partitioned.
+LOG_TIEBREAK = [
+    "artist", "auth", "firstName", "gender", "lastName", "length", "level", "location",
+    "method", "page", "registration", "song", "status", "userAgent", "userId",
+]
 
 SONG_COLS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_RENAME = {
@@ -340,7 +346,7 @@ def songplays_lookup(
         matched,
         group,
         F.floor(F.col("ts") / 60000),
-        [F.col("ts"), F.col("sessionId"), F.col("itemInSession")],
+        [F.col(c) for c in ["ts", "sessionId", "itemInSession", *LOG_TIEBREAK]],
         start=start,
     )
     return keyed.select(
