@@ -146,3 +146,45 @@ def clustered_fact_write(spark: SparkSession, root: str, n_buckets: int = 8) ->
     name = f"{database}.songplays"
     write_clustered(fact, name, "user_id", "start_time", n_buckets)
     return spark.table(name)
+
+
+# Row counts of one warehouse load into empty tables, stated in SQL. Text
+# that is empty or all white space counts as null, as staging makes it.
+WAREHOUSE_STAR_LOAD_SQL = r"""
+WITH e AS (
+  SELECT CASE WHEN regexp_full_match(userId, '\s*') THEN NULL ELSE userId END AS uid, ts, page,
+         CASE WHEN regexp_full_match(firstName, '\s*') THEN NULL ELSE firstName END AS firstName,
+         CASE WHEN regexp_full_match(lastName, '\s*') THEN NULL ELSE lastName END AS lastName,
+         CASE WHEN regexp_full_match(level, '\s*') THEN NULL ELSE level END AS level,
+         CASE WHEN regexp_full_match(userAgent, '\s*') THEN NULL ELSE userAgent END AS userAgent,
+         CASE WHEN regexp_full_match(song, '\s*') THEN NULL ELSE song END AS song,
+         CASE WHEN regexp_full_match(artist, '\s*') THEN NULL ELSE artist END AS artist,
+         sessionId
+  FROM activity_log),
+p AS (SELECT *, CASE WHEN regexp_full_match(trim(uid), '[+-]?[0-9]+')
+                     THEN TRY_CAST(trim(uid) AS INTEGER) END AS user_id
+      FROM e WHERE page = 'NextSong'),
+s AS (
+  SELECT CASE WHEN regexp_full_match(song_id, '\s*') THEN NULL ELSE song_id END AS song_id,
+         CASE WHEN regexp_full_match(title, '\s*') THEN NULL ELSE title END AS title,
+         CASE WHEN regexp_full_match(artist_id, '\s*') THEN NULL ELSE artist_id END AS artist_id,
+         CASE WHEN regexp_full_match(artist_name, '\s*') THEN NULL ELSE artist_name END AS artist_name,
+         CASE WHEN regexp_full_match(artist_location, '\s*') THEN NULL ELSE artist_location END
+           AS artist_location,
+         artist_latitude, artist_longitude, year, duration
+  FROM song_catalog)
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM activity_log) AS n_rows
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_catalog)
+UNION ALL SELECT 'users', (SELECT count(*) FROM p WHERE user_id IS NOT NULL AND firstName IS NOT NULL
+                           AND lastName IS NOT NULL AND level IS NOT NULL)
+UNION ALL SELECT 'songs', (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration
+                           FROM s) WHERE song_id IS NOT NULL AND title IS NOT NULL AND artist_id IS NOT NULL)
+UNION ALL SELECT 'artists', (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
+                             artist_latitude, artist_longitude FROM s WHERE artist_id IS NOT NULL)
+                             WHERE artist_name IS NOT NULL)
+UNION ALL SELECT 'time', (SELECT count(DISTINCT ts) FROM activity_log)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM p JOIN s ON s.title = p.song AND s.artist_name = p.artist
+                               WHERE p.ts IS NOT NULL AND p.user_id IS NOT NULL AND p.level IS NOT NULL
+                                 AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL
+                                 AND p.sessionId IS NOT NULL AND p.userAgent IS NOT NULL)
+"""
