@@ -463,3 +463,15 @@ def songplays_hashed(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         "location",
         F.col("userAgent").alias("user_agent"),
     )
+
+
+def find_song(songs: DataFrame, artists: DataFrame, title: str, name: str, duration: float) -> DataFrame:
+    """Look up one (title, artist name, duration) in the searchable catalogue:
+    ``(song_id, artist_id)`` rows whose values equal all three, the duration
+    compared as a 4-byte float on both sides."""
+    cat = songs.join(artists.select("artist_id", "name"), "artist_id")
+    return cat.where(
+        (F.col("title") == F.lit(title))
+        & (F.col("name") == F.lit(name))
+        & (F.col("duration").cast("float") == F.lit(duration).cast("float"))
+    ).select("song_id", "artist_id")

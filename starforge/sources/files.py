@@ -141,3 +141,20 @@ def write_clustered(
     if path is not None:
         w = w.option("path", path)
     w.saveAsTable(table)
+
+
+def read_lines(spark: SparkSession, glob: str, root: str) -> DataFrame:
+    """Raw text lines of the files under ``glob`` as ``(file_path, line_number,
+    line)``, the input of the staging loads. Each file is read whole by one
+    task (``wholetext``) and split, so line numbers are exact; log files are
+    daily files of bounded size."""
+    files = spark.read.text(glob, wholetext=True).select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"),
+    )
+    return files.select(
+        "file_path",
+        F.inline(
+            F.transform("_lines", lambda x, i: F.struct((i + 1).cast("long").alias("line_number"), x.alias("line")))
+        ),
+    )

@@ -87,3 +87,35 @@ def test_recursive_json_scan_and_manifest(spark, tmp_path):
     assert sorted(r["file_path"] for r in rows.collect()) == ["a/b/one.json", "a/b/one.json"]
     listing = spark.createDataFrame([("a/b/one.json",), ("a/empty.json",)], "file_path string")
     assert rows_of(file_manifest(listing, rows)) == [("a/b/one.json", 2), ("a/empty.json", 0)]
+
+
+def test_read_lines_numbers_lines(spark, tmp_path):
+    # made-up log lines, one of them blank
+    (tmp_path / "log_data").mkdir()
+    (tmp_path / "log_data" / "a.json").write_text('{"ts": 1}\n\n{"ts": 2}\n')
+    from starforge.sources.files import read_lines
+
+    got = rows_of(read_lines(spark, f"{tmp_path}/log_data/*.json", str(tmp_path)))
+    want = [("log_data/a.json", 1, '{"ts": 1}'), ("log_data/a.json", 2, ""), ("log_data/a.json", 3, '{"ts": 2}')]
+    assert got == sorted(want, key=repr)
+
+
+def test_find_song_and_sql_transform(spark):
+    from starforge.operators.clean import cast_to_schema, project_rename
+    from starforge.operators.tables import sql_transform
+    from pyspark.sql import types as T
+
+    from helpers import song, song_frame
+
+    cat = song_frame(spark, [song(duration=201.73016)])
+    found = star.find_song(star.songs_first_wins(cat), star.artists_last_wins(cat), "Low Tide", "Harbour Trio", 201.73016)
+    assert rows_of(found) == [("SO00000001", "AR00000001")]
+    renamed = project_rename(cat, {"artist_name": "name", "song_id": "id"})
+    assert renamed.columns == ["name", "id"]
+    out = sql_transform(spark, "SELECT count(*) AS n FROM cat_view", cat_view=cat)
+    assert out.first()["n"] == 1
+    typed = cast_to_schema(
+        spark.createDataFrame([(" 12", " ", "1.5")], "a string, b string, c string"),
+        {"a": T.IntegerType(), "b": T.IntegerType(), "c": T.DoubleType()},
+    )
+    assert typed.first() == (12, None, 1.5)
