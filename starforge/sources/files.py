@@ -101,18 +101,34 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write partitioned by ``cols`` (one folder per value combination);
-    rebalanced on those columns first so each folder gets few files."""
-    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
+def write_partitioned(
+    df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists", many_values: bool = False
+) -> None:
+    """Write partitioned by ``cols`` (one folder per value combination).
+
+    Rows are first shuffled on the partition columns so each folder is
+    written by one task (few files per folder). With few distinct values (a
+    month) the shuffle is a rebalance, which splits an oversized folder over
+    several tasks; with ``many_values`` (an artist) it is a hash repartition
+    over all shuffle partitions, so thousands of small folders are written in
+    parallel rather than coalesced into a few tasks."""
+    shuffled = _spread(df, cols) if many_values else df.hint("rebalance", *cols)
+    shuffled.write.mode(mode).partitionBy(*cols).parquet(path)
+
+
+def _spread(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    # an explicit partition count, which adaptive execution keeps as given
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
 
 
 def overwrite_partitioned(df: DataFrame, path: str, cols: Sequence[str]) -> None:
     """Replace the whole dataset at ``path`` (every old partition is removed,
-    static overwrite), partitioned by ``cols``."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    write_partitioned(df, path, cols, mode="overwrite")
+    static overwrite), partitioned by ``cols``, hash-repartitioned on them so
+    many small folders are written in parallel."""
+    _spread(df, cols).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *cols
+    ).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, cols: Sequence[str]) -> None:
