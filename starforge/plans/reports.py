@@ -451,3 +451,49 @@ SELECT f.file_path,
 FROM landing_files f LEFT JOIN c USING (file_path)
 WHERE f.file_path LIKE '%.json'
 """
+
+
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: days with a play, and the longest run of consecutive UTC
+    days with a play (with its first and last day; the latest run on ties).
+    Plays are first reduced to distinct (user, day) pairs, so the per-user
+    window runs over at most one row per day of the log's span."""
+    prepare(spark)
+    plays = star.plays_of(tables.activity_log(spark, root)).where(
+        F.col("ts").isNotNull() & (F.col("userId") != "")
+    )
+    days = plays.select(F.col("userId").alias("user_id"), epoch_ms_to_date("ts").alias("day")).distinct()
+    w = Window.partitionBy("user_id").orderBy("day")
+    runs = (
+        days.withColumn("_run", F.date_sub("day", F.row_number().over(w).cast("int")))
+        .groupBy("user_id", "_run")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    )
+    best = runs.groupBy("user_id").agg(
+        F.sum("n").alias("n_days"),
+        F.max_by(F.struct("n", "first_day", "last_day"), F.struct("n", "last_day")).alias("_best"),
+    )
+    return best.select(
+        "user_id",
+        "n_days",
+        F.col("_best.n").alias("longest_streak"),
+        F.col("_best.first_day").alias("streak_start"),
+        F.col("_best.last_day").alias("streak_end"),
+    )
+
+
+LISTENING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT userId AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day
+           FROM activity_log WHERE page = 'NextSong' AND ts IS NOT NULL AND userId <> ''),
+r AS (SELECT user_id, day,
+             day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS grp
+      FROM d),
+g AS (SELECT user_id, grp, count(*) AS n, min(day) AS first_day, max(day) AS last_day
+      FROM r GROUP BY user_id, grp),
+b AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, last_day DESC) AS rk,
+             sum(n) OVER (PARTITION BY user_id) AS n_days
+      FROM g)
+SELECT user_id, CAST(n_days AS BIGINT) AS n_days, n AS longest_streak,
+       first_day AS streak_start, last_day AS streak_end
+FROM b WHERE rk = 1
+"""

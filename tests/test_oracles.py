@@ -21,6 +21,7 @@ CASES = {
     "plays_by_calendar_week": (reports.plays_by_calendar_week, reports.PLAYS_BY_CALENDAR_WEEK_SQL),
     "duplicate_event_rows": (reports.duplicate_event_rows, reports.DUPLICATE_EVENT_ROWS_SQL),
     "file_manifest": (reports.file_manifest, reports.FILE_MANIFEST_SQL),
+    "listening_streaks": (reports.listening_streaks, reports.LISTENING_STREAKS_SQL),
     "songs_distinct": (dimensions.songs_distinct, dimensions.SONGS_DISTINCT_SQL),
     "artists_distinct": (dimensions.artists_distinct, dimensions.ARTISTS_DISTINCT_SQL),
     "catalogue_conflicts_report": (dimensions.catalogue_conflicts_report, dimensions.CATALOGUE_CONFLICTS_REPORT_SQL),
