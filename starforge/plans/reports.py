@@ -42,27 +42,42 @@ def _matched_play_counts(spark: SparkSession, root: str, extra: list[str]) -> Da
 
 
 def top_songs_by_plays(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` catalogue songs with the most matched plays; ties by song id."""
+    """The ``k`` catalogue songs with the most matched plays; ties by song id.
+    A play matches on the song's exact title and its artist's exact name, so
+    the played texts are the dimension's title and artist name."""
     prepare(spark)
-    catalog = tables.song_catalog(spark, root, position=True)
     per_song = (
         _matched_play_counts(spark, root, [])
-        .groupBy("song_id", "artist_id")
-        .agg(F.sum("n").alias("n_plays"))
+        .groupBy("song_id")
+        .agg(
+            F.sum("n").alias("n_plays"),
+            F.first("song").alias("title"),
+            F.first("artist").alias("artist_name"),
+        )
     )
     top = per_song.orderBy(F.desc("n_plays"), F.asc("song_id")).limit(k)
-    songs = star.songs_first_wins(catalog).select("song_id", "title")
-    artists = star.artists_last_wins(catalog).select(
-        "artist_id", F.col("name").alias("artist_name")
-    )
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("n_plays"), F.asc("song_id")))
     )
-    return (
-        ranked.join(songs, "song_id", "left")
-        .join(artists, "artist_id", "left")
-        .select(F.col("rank").cast("int"), "song_id", "title", "artist_name", "n_plays")
-    )
+    return ranked.select(F.col("rank").cast("int"), "song_id", "title", "artist_name", "n_plays")
+
+
+def _top_songs_sql() -> str:
+    from starforge.plans.dimensions import CATALOG_DIMENSIONS_CTE
+
+    return "WITH " + CATALOG_DIMENSIONS_CTE + """,
+m AS (SELECT l.song_id, l.artist_id FROM activity_log p JOIN song_lookup l
+        ON l.title = p.song AND l.name = p.artist AND l.duration = CAST(p.length AS FLOAT)
+      WHERE p.page = 'NextSong'),
+c AS (SELECT song_id, count(*) AS n_plays FROM m GROUP BY song_id)
+SELECT CAST(row_number() OVER (ORDER BY c.n_plays DESC, c.song_id) AS INTEGER) AS rank,
+       c.song_id, s.title, a.name AS artist_name, c.n_plays
+FROM c JOIN first_songs s USING (song_id) JOIN last_artists a ON a.artist_id = s.artist_id
+ORDER BY c.n_plays DESC, c.song_id LIMIT 20
+"""
+
+
+TOP_SONGS_BY_PLAYS_SQL = _top_songs_sql()
 
 
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -334,6 +349,22 @@ def artist_listener_reach(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _artist_reach_sql() -> str:
+    from starforge.plans.dimensions import CATALOG_DIMENSIONS_CTE
+
+    return "WITH " + CATALOG_DIMENSIONS_CTE + """,
+m AS (SELECT l.song_id, l.artist_id, nullif(p.userId, '') AS uid FROM activity_log p JOIN song_lookup l
+        ON l.title = p.song AND l.name = p.artist AND l.duration = CAST(p.length AS FLOAT)
+      WHERE p.page = 'NextSong')
+SELECT m.artist_id, a.name, count(*) AS n_plays, count(DISTINCT m.uid) AS n_listeners,
+       count(DISTINCT m.song_id) AS n_songs
+FROM m JOIN last_artists a USING (artist_id) GROUP BY m.artist_id, a.name
+"""
+
+
+ARTIST_LISTENER_REACH_SQL = _artist_reach_sql()
+
+
 def session_user_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per session with anonymous events: their number, the identified users
     in the session, and the user when exactly one is identified."""

@@ -22,6 +22,8 @@ CASES = {
     "duplicate_event_rows": (reports.duplicate_event_rows, reports.DUPLICATE_EVENT_ROWS_SQL),
     "file_manifest": (reports.file_manifest, reports.FILE_MANIFEST_SQL),
     "listening_streaks": (reports.listening_streaks, reports.LISTENING_STREAKS_SQL),
+    "top_songs_by_plays": (reports.top_songs_by_plays, reports.TOP_SONGS_BY_PLAYS_SQL),
+    "artist_listener_reach": (reports.artist_listener_reach, reports.ARTIST_LISTENER_REACH_SQL),
     "songs_distinct": (dimensions.songs_distinct, dimensions.SONGS_DISTINCT_SQL),
     "artists_distinct": (dimensions.artists_distinct, dimensions.ARTISTS_DISTINCT_SQL),
     "catalogue_conflicts_report": (dimensions.catalogue_conflicts_report, dimensions.CATALOGUE_CONFLICTS_REPORT_SQL),
