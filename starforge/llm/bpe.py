@@ -20,7 +20,8 @@ from starforge.llm.arrays import offsets_of, slices_by_bytes, take_rows
 from starforge.llm.words import Words, WordTokenizer, word_tokenizer
 
 NO_MERGE = np.int32(2**31 - 1)
-BATCH_BYTES = 12_000_000
+#: Bytes of text that are encoded at once.
+BATCH_BYTES = 8_000_000
 
 
 class MergeTable:
