@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.llm import bpe, lines, packing, simhash
+from starforge.llm import bpe, licenses, lines, nearest, packing, repeats, simhash, token_counts, toxicity, vector_links
 from starforge.session import prepare
 from starforge.sources.tables import load
 
@@ -16,11 +16,31 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Known licences and licence notices in every document."""
+    return licenses.scan_licenses(load(prepare(spark), root, "documents"), licenses.known_licenses(spark))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with one label whose cosine is 0.93 or more."""
+    return vector_links.near_duplicate_vectors(prepare(spark), load(spark, root, "embeddings"))
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(prepare(spark), load(spark, root, "documents"), word_tokenizer_path())
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses when all passages of 400 bytes that occur elsewhere go."""
+    return repeats.repeated_passage_report(prepare(spark), load(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
+    return token_counts.count_tokens(prepare(spark), load(spark, root, "documents"), word_tokenizer_path())
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 2 bits."""
     return simhash.near_duplicate_groups(prepare(spark), load(spark, root, "documents"))
@@ -31,6 +51,19 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.repeated_line_report(load(prepare(spark), root, "documents"))
 
 
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest embeddings of every 50th one."""
+    vectors = load(prepare(spark), root, "embeddings")
+    return nearest.nearest_neighbours(spark, vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, and whether it was kept apart for measuring."""
+    docs = load(prepare(spark), root, "documents")
+    model = toxicity.fit_toxicity(spark, docs, load(spark, root, "labels"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
 def encode_decode_digests(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(prepare(spark), load(spark, root, "documents"), word_tokenizer_path())
