@@ -237,7 +237,7 @@ def repeated_passages(
 def _cover(starts: list, length: int) -> list[tuple[int, int]]:
     """Byte ranges covered by the windows, joined where they touch."""
     out: list[tuple[int, int]] = []
-    for start, stop in ((r["start"], r["stop"] + length - 1) for r in starts or ()):
+    for start, stop in ((r["start"], r["stop"] + length - 1) for r in (() if starts is None else starts)):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(stop, out[-1][1]))
         else:
