@@ -27,6 +27,13 @@ def unique_key() -> Column:
     return F.monotonically_increasing_id()
 
 
+def _join_with_nulls(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on columns of one name in which a null equals a null."""
+    other = right.withColumnsRenamed({c: f"_sk_r_{c}" for c in cols})
+    on = [left[c].eqNullSafe(other[f"_sk_r_{c}"]) for c in cols]
+    return left.join(other, on).drop(*[f"_sk_r_{c}" for c in cols])
+
+
 def serial_key(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -46,7 +53,8 @@ def serial_key(
     (group, bucket); group offsets come from a running sum over the per-group
     totals (one row per group, e.g. per file) and bucket offsets from a running
     sum within each group; each row adds its rank within its bucket.
-    Exact repeats take consecutive ids in either order.
+    Exact repeats take consecutive ids in either order. A null in a group column
+    is a value like any other and comes first.
     """
     groups = list(group_cols)
     b = bucket if bucket is not None else F.lit(0).cast("long")
@@ -71,12 +79,12 @@ def serial_key(
             F.lit(0),
         ),
     ).drop("_sk_n")
-    offsets = bucket_off.join(group_off, groups).select(
+    offsets = _join_with_nulls(bucket_off, group_off, groups).select(
         *groups, "_sk_bucket", (F.col("_sk_goff") + F.col("_sk_boff")).alias("_sk_base")
     )
     rank = F.row_number().over(Window.partitionBy(*groups, "_sk_bucket").orderBy(*order))
     return (
-        d.join(offsets, [*groups, "_sk_bucket"])
+        _join_with_nulls(d, offsets, [*groups, "_sk_bucket"])
         .withColumn(name, (F.lit(start) + F.col("_sk_base") + rank - 1).cast("long"))
         .drop("_sk_bucket", "_sk_base")
     )

@@ -40,7 +40,7 @@ from starforge.plans.specs import REFRESH_KEYS, REFRESH_NOT_NULL
 from starforge.schemas import LOG_WIDTHS, SONG_WIDTHS
 from starforge.session import prepare, scratch_path
 from starforge.sources import tables
-from starforge.sources.files import render_interval, replace_partitions, scan_parquet
+from starforge.sources.files import render_interval, scan_parquet
 
 DEC0 = T.DecimalType(18, 0)
 S, I, TS = T.StringType(), T.IntegerType(), T.TimestampNTZType()
@@ -197,14 +197,11 @@ def backfill_month(spark: SparkSession, log_df: DataFrame, catalog: DataFrame, r
     month's partition of ``output``; returns that month's rows."""
     prefix = render_interval(LOG_MONTH_TEMPLATE, run_time)
     month_log = log_df.where(F.col("file_path").startswith(prefix))
-    fact = star.songplays_hashed(star.plays_of(month_log), catalog).select(
-        "*", F.lit(run_time.year).alias("run_year"), F.lit(run_time.month).alias("run_month")
-    )
-    replace_partitions(fact, output, ["run_year", "run_month"])
-    back = scan_parquet(spark, output)
-    return back.where(
-        (F.col("run_year") == run_time.year) & (F.col("run_month") == run_time.month)
-    ).drop("run_year", "run_month")
+    fact = star.songplays_hashed(star.plays_of(month_log), catalog)
+    # the month's own folder is replaced, also by an empty result
+    month = f"{output.rstrip('/')}/run_year={run_time.year}/run_month={run_time.month}"
+    fact.write.mode("overwrite").parquet(month)
+    return scan_parquet(spark, month, fact.schema)
 
 
 def monthly_log_backfill(spark: SparkSession, root: str, run_time: _dt.datetime | None = None) -> DataFrame:

@@ -51,6 +51,7 @@ class RelationalResult:
     database: str
     fact_rows: int
     rejected_rows: int
+    unresolved_users: int = 0
 
 
 def _violations(spark: SparkSession, database: str, staged: dict[str, DataFrame]) -> dict[str, int]:
@@ -110,6 +111,9 @@ def run_relational(
     star.rejected_plays(plays).write.parquet(rejected_path)
 
     bad = {k: v for k, v in _violations(spark, database, staged).items() if v}
+    unresolved = bad.pop("songplays.user_id", 0)  # such plays are valid; their user lacks a name
+    if unresolved:
+        log.warning("%d plays by users that have no row in users", unresolved)
     if bad:
         raise LoadCheckError(f"load not published, violations: {bad}")
     for name in ("songs", "artists", "users", "time"):
@@ -119,7 +123,7 @@ def run_relational(
     n_rejected = spark.read.parquet(rejected_path).count()
     if n_rejected:
         log.warning("%d plays rejected (null time or non-integer user id); kept at %s", n_rejected, rejected_path)
-    return RelationalResult(database, staged["songplays"].count(), n_rejected)
+    return RelationalResult(database, staged["songplays"].count(), n_rejected, unresolved)
 
 
 def _fresh_database(spark: SparkSession, name: str) -> str:

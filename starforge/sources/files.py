@@ -9,6 +9,7 @@ well-sized files instead of one small file per task.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,8 +54,9 @@ def scan_json_recursive(
 
 def relative_path(full, root: str):
     """The part of a file URI after ``root`` (with or without a scheme)."""
-    anchor = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
-    return F.substring_index(full, anchor, -1)
+    anchor = "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/", "", root).strip("/") + "/"
+    at = F.locate(anchor, full)  # a later folder may have the same name
+    return F.when(at > 0, F.substring(full, at + F.lit(len(anchor)), F.length(full))).otherwise(full)
 
 
 def file_manifest(files: DataFrame, rows: DataFrame, path_col: str = "file_path") -> DataFrame:

@@ -33,7 +33,8 @@ def song_catalog(spark: SparkSession, root: str, position: bool = False) -> Data
     """Song records with their file path. With ``position=True`` a ``_pos``
     column gives each row's place in stored order, which breaks ties between
     records of one file in first-wins and last-wins merges."""
-    df = load(spark, root, "song_catalog").select(*SONG_COLUMNS)
-    if position:
-        df = df.withColumn("_pos", F.monotonically_increasing_id())
-    return df
+    df = load(spark, root, "song_catalog")
+    if position:  # Spark reads large part files first, so the order of the scan won't do
+        place = F.struct("_metadata.file_name", "_metadata.row_index")
+        return df.select(*SONG_COLUMNS, place.alias("_pos"))
+    return df.select(*SONG_COLUMNS)
