@@ -84,11 +84,9 @@ def _cut(docs: DataFrame, min_chars: int) -> DataFrame:
     stays = lambda line, at: F.coalesce(F.expr("1L").bitwiseAND(F.call_function("shiftright", F.col("keep")[F.shiftright(at, 6)], at % 64)), F.lit(1)) == 1
     joined = own.join(maps, (own[names["doc_id"]] == maps.doc_id) & (own["_hash"] == maps.text_hash), "left")
     lines = joined.withColumn("_lines", lines_of(names["text"]))
-    return lines.select(
-        *[F.col(n).alias(c) for c, n in names.items()],
-        "_lines",
-        F.when(F.col("keep").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays)).alias("_kept"),
-    )
+    kept = F.when(F.col("keep").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
+    # the documents' own names come back last, as one of them may be "keep"
+    return lines.withColumn("_kept", kept).select(*names.values(), "_lines", "_kept").withColumnsRenamed({n: c for c, n in names.items()})
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
