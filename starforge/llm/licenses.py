@@ -32,22 +32,27 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+#: So many digests (about 100 bytes each) are sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_LICENSES = 50_000
 #: A line that only says whose the rights are.
 COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b(?=\W*(?:\(c\)|©|\d)).*|(?:\(c\)|©).*|all rights reserved\W*)$"
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-case words with one space between, in one spelling and without copyright lines."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}]+", " ")
-    for other, kept in SPELLINGS.items():
-        words = F.replace(words, F.lit(other), F.lit(kept))
-    return F.trim(words)
+def canonical_lines(text: Column) -> Column:
+    """Lower-case words of each line with one space between, without copyright lines."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.transform(F.split(words, "\n"), lambda line: F.trim(line))
+
 
+def joined_lines(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
-def license_digest(text: Column) -> Column:
-    """Digest of the canonical form; null for a text without words."""
-    canonical = canonical_text(text)
-    return F.when(canonical != "", F.sha2(canonical, 256))
+
+def license_digest(words: Column) -> Column:
+    """Digest of canonical words in one spelling; null if there are none."""
+    for other, kept in SPELLINGS.items():
+        words = F.replace(words, F.lit(other), F.lit(kept))
+    return F.when(words != "", F.sha2(words, 256))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -64,13 +69,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     the first by name counts. A null or empty text has neither. Rows with one doc_id
     are looked up together and returned each; other columns are left out.
     """
-    digests = known.select("license_id", license_digest(F.col("text")).alias("digest")).where("digest is not null")
-    digests = digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
-    whole = docs.select("doc_id", F.lit(True).alias("whole"), F.col("text").alias("part"))
-    lines = docs.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("part"))
+    digests = known.select("license_id", license_digest(joined_lines(canonical_lines(F.col("text")))).alias("digest"))
+    digests = digests.where("digest is not null").groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    if digests.limit(BROADCAST_LICENSES + 1).count() <= BROADCAST_LICENSES:
+        digests = F.broadcast(digests)
+    # one row per text first, so that its lines are made canonical once for both uses
+    lines = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
+    parts = F.concat(F.array(joined_lines(F.col("lines"))), F.col("lines"))
     found = (
-        whole.union(lines)
-        .select("doc_id", "whole", license_digest(F.col("part")).alias("digest"))
+        lines.select("doc_id", F.posexplode(parts).alias("at", "part"))
+        .select("doc_id", (F.col("at") == 0).alias("whole"), license_digest(F.col("part")).alias("digest"))
         .join(digests, "digest")
         .groupBy("doc_id")
         .agg(F.min(F.expr("if(whole, license_id, null)")).alias("license_id"), F.sort_array(F.collect_set("license_id")).alias("notices"))
