@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import utf8_bytes
+from starforge.session import prepare, scratch_path
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,17 @@ def run_checks(spark: SparkSession, checks: Iterable[Check]) -> DataFrame:
     )
 
 
+def check_database(spark: SparkSession, database: str, checks: Iterable[Check]) -> DataFrame:
+    """Run every check on the tables of ``database``, which the checks call by
+    their bare names. They run in a session of their own, so loads side by side
+    never check each other's tables. The report is stored before it returns."""
+    own = prepare(spark.newSession())
+    own.catalog.setCurrentDatabase(database)
+    path = scratch_path(spark, "check_report")
+    run_checks(own, checks).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def raise_on_failure(results: DataFrame) -> DataFrame:
     """Raise :class:`QualityCheckError` naming every failed check; otherwise
     return ``results`` unchanged. Only the failed check names are collected."""

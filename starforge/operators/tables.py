@@ -86,19 +86,3 @@ def sql_transform(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFra
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-def database_location(spark: SparkSession, database: str) -> str:
-    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
-
-
-def publish_replace(spark: SparkSession, database: str, table: str, df: DataFrame) -> None:
-    """Replace a table's contents with ``df``, even when ``df`` reads the
-    table itself: ``df`` is written to a fresh folder, then the table is
-    pointed at it. Readers see either the old or the new contents."""
-    import uuid
-
-    path = f"{database_location(spark, database)}/{table}__{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{path}'")
-    spark.catalog.refreshTable(f"{database}.{table}")

@@ -1,8 +1,8 @@
 """Approximate listening statistics with stated error bounds.
 
 Distinct listeners use HyperLogLog++ sketches (``approx_count_distinct``),
-percentiles use Greenwald-Khanna summaries (``percentile_approx``); both
-are partial aggregates merged across tasks, so memory per group is bounded
+percentiles use Greenwald-Khanna summaries (``percentile_approx``), top songs
+a frequent-items sketch (``approx_top_k``); all are partial aggregates merged across tasks, so memory per group is bounded
 whatever the group size.
 """
 
@@ -23,6 +23,9 @@ from starforge.sources import tables
 LISTENER_RSD = 0.015
 # Percentile summary accuracy: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10000
+# Items tracked by the frequent-items sketch, divided by the support. Its error
+# is at most 3.5 / items of all rows, here under a tenth of the support.
+SKETCH_ITEMS = 48
 
 
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +52,19 @@ def approx_play_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_songs(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
     """(song, artist) pairs played more than ``support`` of all plays with a
-    song. Counts are combined per task before the shuffle, so each pair
-    crosses the network once per task; the counts returned are exact, which
-    meets any error bound, and pairs are kept when their count exceeds
-    ``support * N``."""
+    song, from one pass. Each task keeps a frequent-items sketch of fixed size,
+    whose counts are never too low and too high by a tenth of the threshold at
+    most. ``support`` must be 0.00005 or more."""
     prepare(spark)
     plays = star.plays_of(tables.activity_log(spark, root)).where(F.col("song").isNotNull())
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n_plays_est"))
-    total = plays.count()
-    return counts.where(F.col("n_plays_est") > F.lit(total * support))
+    pair = F.to_json(F.struct("song", "artist"))  # the sketch takes single values
+    found = plays.select(pair.alias("pair")).agg(
+        F.expr(f"approx_top_k(pair, {int(1.2 / support) + 1}, {int(SKETCH_ITEMS / support)})").alias("top"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") > F.col("n") * support)
+        .select(F.from_json("item", "song string, artist string").alias("pair"), F.col("count").alias("n_plays_est"))
+        .select("pair.song", "pair.artist", "n_plays_est")
+    )

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.keys import serial_key, unique_key
 from starforge.functions.text import blank_to_null, text_to_int, truncate_utf8
 from starforge.functions.timeparts import epoch_ms_to_timestamp
 from starforge.plans import star
-from starforge.session import prepare
+from starforge.session import prepare, stored
 from starforge.sources import tables
 
 log = logging.getLogger(__name__)
@@ -101,19 +101,23 @@ def cast_log_types(log_df: DataFrame) -> DataFrame:
     )
 
 
-def user_id_conversion_failures(log_df: DataFrame) -> int:
-    """Number of non-blank user ids that are not 32-bit integers."""
+def load_cast_log(log_df: DataFrame) -> tuple[DataFrame, int]:
+    """The log stored in warehouse staging types, and how many non-blank user
+    ids are no 32-bit integers, counted while it is written."""
     bad = blank_to_null("userId").isNotNull() & text_to_int("userId").isNull()
-    return int(log_df.agg(F.count_if(bad)).first()[0])
+    seen = Observation()
+    counted = log_df.observe(seen, F.count_if(bad).alias("failed"))
+    return stored(cast_log_types(counted), "log_staging_types"), seen.get["failed"]
 
 
 def log_type_cast(spark: SparkSession, root: str) -> DataFrame:
-    """The log in warehouse staging types; the number of user ids that failed
-    conversion is logged."""
+    """The log in warehouse staging types; a warning tells how many user ids
+    failed conversion."""
     prepare(spark)
-    log_df = tables.activity_log(spark, root)
-    log.info("user id conversion failures: %d", user_id_conversion_failures(log_df))
-    return cast_log_types(log_df)
+    staged, failed = load_cast_log(tables.activity_log(spark, root))
+    if failed:
+        log.warning("%d user ids failed conversion", failed)
+    return staged
 
 
 def fact_serial_key_append(spark: SparkSession, root: str) -> DataFrame:

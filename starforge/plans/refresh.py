@@ -21,11 +21,11 @@ from starforge.functions.text import text_to_int
 from starforge.functions.timeparts import timestamp_text
 from starforge.operators.aggregates import null_counts
 from starforge.operators.quality import (
+    check_database,
     check_foreign_key,
     check_width,
     checks_from_table,
     raise_on_failure,
-    run_checks,
 )
 from starforge.operators.tables import (
     TableSpec,
@@ -38,7 +38,7 @@ from starforge.operators.tables import (
 from starforge.plans import star
 from starforge.plans.specs import REFRESH_KEYS, REFRESH_NOT_NULL
 from starforge.schemas import LOG_WIDTHS, SONG_WIDTHS
-from starforge.session import prepare, scratch_path
+from starforge.session import prepare, scratch_path, stored
 from starforge.sources import tables
 from starforge.sources.files import render_interval, scan_parquet
 
@@ -133,11 +133,7 @@ def run_refresh(spark: SparkSession, catalog: DataFrame, log_df: DataFrame, data
     built = refresh_star(read_table(spark, database, "staging_events"), read_table(spark, database, "staging_songs"))
     for name in ("songplays", "users", "songs", "artists", "time"):
         load_replace(built[name].select(*REFRESH_SPECS[name].schema.fieldNames()), database, name)
-    for name in ("songplays", "users", "songs", "artists", "time"):
-        read_table(spark, database, name).createOrReplaceTempView(name)
-    path = scratch_path(spark, "refresh_checks")
-    run_checks(spark, checks_from_table(checks_df)).write.parquet(path)
-    report = spark.read.parquet(path)
+    report = check_database(spark, database, checks_from_table(checks_df))
     return raise_on_failure(report) if raise_failed else report
 
 
@@ -215,10 +211,11 @@ def monthly_log_backfill(spark: SparkSession, root: str, run_time: _dt.datetime
 
 
 def refresh_star_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The refresh star over the raw inputs, as DataFrames."""
+    """The refresh star over the raw inputs, as DataFrames. The fact is stored,
+    as the time dimension reads it too."""
     log_df, catalog = tables.activity_log(spark, root), tables.song_catalog(spark, root)
     plays = star.plays_of(log_df)
-    fact = star.songplays_hashed(plays, catalog)
+    fact = stored(star.songplays_hashed(plays, catalog), "songplays")
     return {
         "songplays": fact,
         "users": star.users_distinct(plays),
@@ -265,10 +262,12 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """Non-null fact references with no matching dimension row, per value."""
+    """Non-null fact references with no matching dimension row, per value. The
+    fact is built once, and its rows are counted per value before the joins."""
     prepare(spark)
     log_df, catalog = tables.activity_log(spark, root), tables.song_catalog(spark, root, position=True)
     fact = star.songplays_hashed(star.plays_of(log_df), catalog.drop("_pos"))
+    fact = stored(fact.select("user_id", "song_id", "artist_id", "start_time"), "references")
     dims = {
         "user_id": (tables.load(spark, root, "known_users").select(F.col("user_id").cast("int")), "user_id"),
         "song_id": (star.songs_first_wins(catalog), "song_id"),
@@ -277,11 +276,10 @@ def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
     }
     parts = []
     for ref, (parent, key) in dims.items():
-        orphans = check_foreign_key(fact.select(ref), parent.select(key), {ref: key})
+        values = fact.groupBy(ref).agg(F.count(F.lit(1)).alias("n_rows"))
+        orphans = check_foreign_key(values, parent.select(key), {ref: key})
         parts.append(
-            orphans.groupBy(_key_text(orphans, ref).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(F.lit(ref).alias("reference"), "key_value", "n_rows")
+            orphans.select(F.lit(ref).alias("reference"), _key_text(orphans, ref).alias("key_value"), "n_rows")
         )
     return _union(parts)
 

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from starforge.operators.aggregates import table_counts
 from starforge.operators.merge import insert_ignore
 from starforge.operators.quality import (
+    check_database,
     check_foreign_key,
     check_primary_key,
     checks_from_table,
     raise_on_failure,
-    run_checks,
 )
 from starforge.operators.tables import (
     create_tables,
-    database_location,
     load_append,
+    load_replace,
     qualified,
     read_table,
     reset_database,
@@ -41,6 +41,9 @@ from starforge.sources import tables
 
 log = logging.getLogger(__name__)
 
+#: Table of the plays that loads rejected, with the reason and the load's id.
+REJECTED = "rejected_plays"
+
 
 class LoadCheckError(ValueError):
     """New star contents break a key, reference or width; nothing was published."""
@@ -80,7 +83,8 @@ def run_relational(
     """Load one batch of catalogue records and log rows into the relational
     star in ``database`` (created with its tables if absent). ``catalog``
     should carry ``_pos`` (position in stored order) when records of one file
-    can disagree. The users table starts from ``known_users`` when empty."""
+    can disagree. The users table starts from ``known_users`` when empty. Pending
+    copies are dropped at the end, so reruns don't pile up."""
     prepare(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     create_tables(spark, database, RELATIONAL.values())
@@ -93,23 +97,30 @@ def run_relational(
     users = star.users_upsert(users_base, plays)
     time = insert_ignore(current["time"], star.time_distinct_plays(plays), ["start_time"], ["start_time"])
 
-    # new dimension contents go to fresh folders first; the fact is matched
-    # against them, then everything is checked before publishing
-    base = database_location(spark, database)
+    # new contents go to pending tables first; the fact is matched against the
+    # new dimensions, then everything is checked before publishing
     run = uuid.uuid4().hex[:12]
-    staged = {}
-    for name, df in (("songs", songs), ("artists", artists), ("users", users), ("time", time)):
-        path = f"{base}/_pending_{run}_{name}"
-        df.select(*RELATIONAL[name].schema.fieldNames()).write.parquet(path)
-        staged[name] = spark.read.parquet(path)
-    start = (current["songplays"].agg(F.max("songplay_id")).first()[0] or 0) + 1
-    fact = star.songplays_lookup(plays, staged["songs"], staged["artists"], start)
-    fact_path = f"{base}/_pending_{run}_songplays"
-    fact.write.parquet(fact_path)
-    staged["songplays"] = spark.read.parquet(fact_path)
-    rejected_path = f"{base}/_rejected_{run}"
-    star.rejected_plays(plays).write.parquet(rejected_path)
-
+    staged: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame) -> None:
+        pending = f"_pending_{run}_{name}"
+        df.write.saveAsTable(qualified(database, pending))
+        staged[name] = read_table(spark, database, pending)
+
+    try:
+        for name, df in (("songs", songs), ("artists", artists), ("users", users), ("time", time)):
+            stage(name, df.select(*RELATIONAL[name].schema.fieldNames()))
+        start = (current["songplays"].agg(F.max("songplay_id")).first()[0] or 0) + 1
+        fact = star.songplays_lookup(plays, staged["songs"], staged["artists"], start)
+        stage("songplays", fact.select(*RELATIONAL["songplays"].schema.fieldNames()))
+        return _publish(spark, database, plays, staged, run)
+    finally:
+        for name in staged:
+            spark.sql(f"DROP TABLE {qualified(database, f'_pending_{run}_{name}')}")
+
+
+def _publish(spark: SparkSession, database: str, plays: DataFrame, staged: dict[str, DataFrame], run: str) -> RelationalResult:
+    """Check the staged contents, then put them into the star's tables."""
     bad = {k: v for k, v in _violations(spark, database, staged).items() if v}
     unresolved = bad.pop("songplays.user_id", 0)  # such plays are valid; their user lacks a name
     if unresolved:
@@ -117,12 +128,13 @@ def run_relational(
     if bad:
         raise LoadCheckError(f"load not published, violations: {bad}")
     for name in ("songs", "artists", "users", "time"):
-        spark.sql(f"ALTER TABLE {qualified(database, name)} SET LOCATION '{base}/_pending_{run}_{name}'")
-        spark.catalog.refreshTable(f"{database}.{name}")
-    load_append(staged["songplays"].select(*RELATIONAL["songplays"].schema.fieldNames()), database, "songplays")
-    n_rejected = spark.read.parquet(rejected_path).count()
+        load_replace(staged[name], database, name)
+    load_append(staged["songplays"], database, "songplays")
+    rejected = star.rejected_plays(plays).withColumn("load_id", F.lit(run))
+    rejected.write.mode("append").saveAsTable(qualified(database, REJECTED))
+    n_rejected = read_table(spark, database, REJECTED).where(F.col("load_id") == run).count()
     if n_rejected:
-        log.warning("%d plays rejected (null time or non-integer user id); kept at %s", n_rejected, rejected_path)
+        log.warning("%d plays rejected (null time or non-integer user id); kept in %s", n_rejected, REJECTED)
     return RelationalResult(database, staged["songplays"].count(), n_rejected, unresolved)
 
 
@@ -160,14 +172,6 @@ def relational_rerun(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, database: str, checks_df: DataFrame) -> DataFrame:
-    """Run every configured check against the star tables of ``database``
-    (registered as temporary views under their table names)."""
-    for name in RELATIONAL:
-        read_table(spark, database, name).createOrReplaceTempView(name)
-    return run_checks(spark, checks_from_table(checks_df))
-
-
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Load the relational star, run every configured check and report actual,
     expected and pass per check. :func:`checked_relational_load` is the same
@@ -175,10 +179,7 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     database = _fresh_database(spark, "relational")
     run_relational(spark, *_inputs(spark, root), database)
-    report = quality_report(spark, database, tables.load(spark, root, "quality_checks"))
-    path = scratch_path(spark, "quality_report")
-    report.write.parquet(path)
-    return spark.read.parquet(path)
+    return check_database(spark, database, checks_from_table(tables.load(spark, root, "quality_checks")))
 
 
 def checked_relational_load(spark: SparkSession, root: str) -> DataFrame:
@@ -188,8 +189,6 @@ def checked_relational_load(spark: SparkSession, root: str) -> DataFrame:
     return raise_on_failure(run_quality_checks(spark, root))
 
 
-
-
 def _relational_fact_sql() -> str:
     from starforge.plans.dimensions import CATALOG_DIMENSIONS_CTE
 
