@@ -339,9 +339,15 @@ def songplays_lookup(
     finished dimensions, with dense ids from ``start`` in arrival order
     (``arrival_group`` columns, default the file path, then ts, session and
     position)."""
+    return songplays_keyed(plays, song_lookup_table(songs, artists), start, arrival_group)
+
+
+def songplays_keyed(
+    plays: DataFrame, lookup: DataFrame, start: int = 1, arrival_group: list[str] | None = None
+) -> DataFrame:
+    """:func:`songplays_lookup` with a finished :func:`song_lookup_table`."""
     group = arrival_group or ["file_path"]
-    p = accepted_plays(plays)
-    matched = attach_song(p, song_lookup_table(songs, artists))
+    matched = attach_song(accepted_plays(plays), lookup)
     keyed = serial_key(
         matched,
         group,
