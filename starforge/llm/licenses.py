@@ -36,6 +36,8 @@ SPELLINGS = {
 BROADCAST_LICENSES = 50_000
 #: A line that only says whose the rights are.
 COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b(?=\W*(?:\(c\)|©|\d)).*|(?:\(c\)|©).*|all rights reserved\W*)$"
+#: Texts are compared by their digest only if they begin with so many words of a known one.
+FIRST_WORDS = 3
 
 
 def canonical_lines(text: Column) -> Column:
@@ -48,13 +50,29 @@ def joined_lines(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
-def license_digest(words: Column) -> Column:
-    """Digest of canonical words in one spelling; null if there are none."""
+def one_spelling(words: Column) -> Column:
     for other, kept in SPELLINGS.items():
         words = F.replace(words, F.lit(other), F.lit(kept))
+    return words
+
+
+def first_words(words: Column) -> Column:
+    """First words in one spelling, which makes one word of two at most."""
+    return F.substring_index(one_spelling(F.substring_index(words, " ", 2 * FIRST_WORDS)), " ", FIRST_WORDS)
+
+
+def license_digest(words: Column) -> Column:
+    """Digest of canonical words in one spelling; null if there are none."""
+    words = one_spelling(words)
     return F.when(words != "", F.sha2(words, 256))
 
 
+def paragraphs(lines: Column) -> Column:
+    """Canonical words of each run of two or more lines that are not blank."""
+    runs = F.filter(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda run: F.contains(run, F.lit("\n")))
+    return F.transform(runs, lambda run: F.trim(F.translate(run, "\n", " ")))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The licences and notices that come with the library: license_id, text."""
     return spark.createDataFrame(KNOWN_LICENSES, "license_id string, text string")
@@ -64,24 +82,30 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, license_id and notices of every document.
 
     license_id names the known licence that the whole text is, else it is null.
-    notices lists the licences that single lines of the text are, each once and
-    sorted. ``known`` has license_id and text; of licences with one canonical form
-    the first by name counts. A null or empty text has neither. Rows with one doc_id
-    are looked up together and returned each; other columns are left out.
+    notices lists the licences that the whole text, single lines or single
+    paragraphs of it are, each once and sorted; a licence text may hold notices in
+    its appendix. ``known`` has license_id and text; of licences with one canonical
+    form the first by name counts. A null or empty text has neither. Rows with one
+    doc_id are looked up together and returned each; other columns are left out.
     """
-    digests = known.select("license_id", license_digest(joined_lines(canonical_lines(F.col("text")))).alias("digest"))
-    digests = digests.where("digest is not null").groupBy("digest").agg(F.min("license_id").alias("license_id"))
-    if digests.limit(BROADCAST_LICENSES + 1).count() <= BROADCAST_LICENSES:
-        digests = F.broadcast(digests)
-    # one row per text first, so that its lines are made canonical once for both uses
-    lines = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
-    parts = F.concat(F.array(joined_lines(F.col("lines"))), F.col("lines"))
+    words = known.select("license_id", joined_lines(canonical_lines(F.col("text"))).alias("words"))
+    digests = words.select("license_id", first_words(F.col("words")).alias("begins"), license_digest(F.col("words")).alias("digest"))
+    digests = digests.where("digest is not null").groupBy("begins", "digest").agg(F.min("license_id").alias("known_id"))
+    few = digests.limit(BROADCAST_LICENSES + 1).collect()
+    if len(few) <= BROADCAST_LICENSES:
+        digests = F.broadcast(docs.sparkSession.createDataFrame(few, digests.schema))
+    # one row per text first, so that its lines are made canonical once for all uses
+    lines = docs.select(
+        "doc_id", F.explode(F.array(canonical_lines(F.coalesce("text", F.lit(""))))).alias("lines")
+    )
+    parts = F.concat(F.array(joined_lines(F.col("lines"))), F.filter("lines", lambda line: line != ""), paragraphs(F.col("lines")))
+    parts = lines.select("doc_id", F.posexplode(parts).alias("at", "part")).withColumn("begins", first_words(F.col("part")))
+    begun = parts.join(digests.select("begins", F.lit(True).alias("begun")).distinct(), "begins")
     found = (
-        lines.select("doc_id", F.posexplode(parts).alias("at", "part"))
-        .select("doc_id", (F.col("at") == 0).alias("whole"), license_digest(F.col("part")).alias("digest"))
-        .join(digests, "digest")
+        begun.select("doc_id", "at", license_digest(F.col("part")).alias("digest"))
+        .join(digests.drop("begins"), "digest")
         .groupBy("doc_id")
-        .agg(F.min(F.expr("if(whole, license_id, null)")).alias("license_id"), F.sort_array(F.collect_set("license_id")).alias("notices"))
+        .agg(F.min(F.expr("if(at = 0, known_id, null)")).alias("license_id"), F.sort_array(F.collect_set("known_id")).alias("notices"))
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", "license_id", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from starforge.llm import components, licenses, lines, repeats, simhash, toxicity
-from starforge.llm.license_texts import MIT
+from starforge.llm.license_texts import APACHE_NOTICE, LONG_TEXTS, MIT, SHORT_TEXTS, long_texts
 from starforge.llm.suffixes import repeated_starts, suffix_array
 
 SCHEMA = "doc_id long, text string, keep string, line string"
@@ -130,6 +130,27 @@ def test_license_scan(spark):
     assert got == [(1, "MIT", ["MIT"]), (2, "MIT", ["MIT"]), (3, None, ["Apache-2.0"]), (4, None, []), (5, None, []), (6, None, [])]
 
 
+def test_whole_license_texts_and_official_notices(spark):
+    whole = {name: f"{headings[-1]}\n\n{text}" for name, (text, headings) in SHORT_TEXTS.items() if not name.startswith("BSD")}
+    whole |= {name: f"{headings[0]}\n\n{text}" for name, (text, headings) in SHORT_TEXTS.items() if name.startswith("BSD")}
+    whole |= {name: next(text for other, text in long_texts() if other == name) for name in LONG_TEXTS}
+    texts = [*whole.items(), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2019 A. Writer\n\n" + MIT)]
+    # lines may break anywhere, also before each "copyright"
+    texts += [(name, re.sub(r"(?i)\s+(?=copyright\b(?!\W*(\(c\)|[\[<]|\d)| owner\]))", "\n", text)) for name, text in whole.items()]
+    notices = {
+        "Apache-2.0": "# Copyright 2020 A. Writer\n#\n# " + APACHE_NOTICE.replace("\n", "\n# ") + "\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n",
+        "GPL-3.0-or-later": "Prose.\n\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nMore.",
+        "CC-BY-SA-4.0": "Prose.\nThis work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\n\nint x;",
+    }
+    rows = [*enumerate(text for _, text in texts), *enumerate(notices.values(), 1000)]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(corpus(spark, rows), licenses.known_licenses(spark)).collect()}
+    assert [(name, got[i]["license_id"]) for i, (name, _) in enumerate(texts)] == [(name, name) for name, _ in texts]
+    assert [got[i]["notices"] for i in range(1000, 1000 + len(notices))] == [[name] for name in notices]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     insults = ["zorkface", "blatherskite", "grumbleton", "muckspout"]  # made up for the test
