@@ -34,8 +34,13 @@ SPELLINGS = {
 }
 #: So many digests (about 100 bytes each) are sent to all tasks at most; more are joined by a shuffle.
 BROADCAST_LICENSES = 50_000
+#: What stands behind "copyright" in the prose of a licence, where a line may begin with it; else a holder does.
+COPYRIGHT_PROSE = (
+    "also|and|are|conventions?|disclaimers?|doctrines|holders?|if|in|including|infringement|interests?|laws?|licen[cs]es?|like|line|more|notices?|of|on|or"
+    "|owners?|ownership|patent|permissions?|protection|resulting|statements?|the\\W+(?:software|library)|then|those|treaty"
+)
 #: A line that only says whose the rights are.
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b(?=\W*(?:\(c\)|©|\d)).*|(?:\(c\)|©).*|all rights reserved\W*)$"
+COPYRIGHT_LINE = rf"(?m)^\W*(?:copyright\b(?![^\w©]*(?:{COPYRIGHT_PROSE})\b).*|(?:\(c\)|©).*|all rights reserved\W*)$"
 #: Texts are compared by their digest only if they begin with so many words of a known one.
 FIRST_WORDS = 3
 

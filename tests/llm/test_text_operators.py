@@ -151,6 +151,13 @@ def test_whole_license_texts_and_official_notices(spark):
     assert [got[i]["notices"] for i in range(1000, 1000 + len(notices))] == [[name] for name in notices]
 
 
+@pytest.mark.parametrize("line", ["Copyright Jane Doe 2019", "Copyright Joyent, Inc. and other Node contributors.", "Copyright <YEAR> <COPYRIGHT HOLDER>"])
+def test_copyright_lines_do_not_change_a_license(spark, line):
+    docs = corpus(spark, [(i, f"{line}\n\n{SHORT_TEXTS[name][0]}") for i, name in enumerate(["MIT", "ISC", "BSD-2-Clause"])])
+    got = as_sorted(licenses.scan_licenses(docs, licenses.known_licenses(spark)).select("doc_id", "license_id"))
+    assert got == [(0, "MIT"), (1, "ISC"), (2, "BSD-2-Clause")]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     insults = ["zorkface", "blatherskite", "grumbleton", "muckspout"]  # made up for the test
