@@ -90,8 +90,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     notices lists the licences that the whole text, single lines or single
     paragraphs of it are, each once and sorted; a licence text may hold notices in
     its appendix. ``known`` has license_id and text; of licences with one canonical
-    form the first by name counts. A null or empty text has neither. Rows with one
-    doc_id are looked up together and returned each; other columns are left out.
+    form the first by name counts. A null or empty text has neither. Each row is
+    looked up by itself, also if its doc_id is null or repeated; other columns are
+    left out.
     """
     words = known.select("license_id", joined_lines(canonical_lines(F.col("text"))).alias("words"))
     digests = words.select("license_id", first_words(F.col("words")).alias("begins"), license_digest(F.col("words")).alias("digest"))
@@ -101,17 +102,20 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         digests = F.broadcast(docs.sparkSession.createDataFrame(few, digests.schema))
     # one row per text first, so that its lines are made canonical once for all uses
     lines = docs.select(
-        "doc_id", F.explode(F.array(canonical_lines(F.coalesce("text", F.lit(""))))).alias("lines")
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.explode(F.array(canonical_lines(F.coalesce("text", F.lit(""))))).alias("lines")
     )
     parts = F.concat(F.array(joined_lines(F.col("lines"))), F.filter("lines", lambda line: line != ""), paragraphs(F.col("lines")))
-    parts = lines.select("doc_id", F.posexplode(parts).alias("at", "part")).withColumn("begins", first_words(F.col("part")))
-    begun = parts.join(digests.select("begins", F.lit(True).alias("begun")).distinct(), "begins")
-    found = (
-        begun.select("doc_id", "at", license_digest(F.col("part")).alias("digest"))
-        .join(digests.drop("begins"), "digest")
-        .groupBy("doc_id")
-        .agg(F.min(F.expr("if(at = 0, known_id, null)")).alias("license_id"), F.sort_array(F.collect_set("known_id")).alias("notices"))
-    )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", "license_id", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")
+    parts = lines.select("row", "doc_id", F.posexplode(parts).alias("at", "part")).withColumn("begins", first_words(F.col("part")))
+    # the whole text stays in any case, so that every row has a result
+    begun = parts.join(digests.select("begins", F.lit(True).alias("begun")).distinct(), "begins", "left").where("at = 0 or begun")
+    return (
+        begun.withColumn("digest", F.when(F.col("begun"), license_digest(F.col("part"))))
+        .join(digests.drop("begins"), "digest", "left")
+        .groupBy("row")
+        .agg(
+            F.first("doc_id").alias("doc_id"),
+            F.min(F.expr("if(at = 0, known_id, null)")).alias("license_id"),
+            F.sort_array(F.collect_set("known_id")).alias("notices"),
+        )
+        .drop("row")
     )

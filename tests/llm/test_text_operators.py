@@ -158,6 +158,12 @@ def test_copyright_lines_do_not_change_a_license(spark, line):
     assert got == [(0, "MIT"), (1, "ISC"), (2, "BSD-2-Clause")]
 
 
+def test_license_scan_of_rows_without_or_with_one_id(spark):
+    docs = corpus(spark, [(None, MIT), (None, "Prose."), (None, None), (1, MIT), (1, "Prose.")])
+    got = as_sorted(licenses.scan_licenses(docs, licenses.known_licenses(spark)))
+    assert got == sorted([(None, "MIT", ["MIT"]), (None, None, []), (None, None, []), (1, "MIT", ["MIT"]), (1, None, [])], key=repr)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(7)
     insults = ["zorkface", "blatherskite", "grumbleton", "muckspout"]  # made up for the test
