@@ -48,17 +48,17 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint (a signed long with the same 64 bits) of every whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys (longs) and fingerprint (a signed long with the same 64 bits) of every whole text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(t.as_py(), shingle_words, seed) for t in batch.column("text")]
             out = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), out], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), out], [*keys, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        compute, "doc_id long, fingerprint long"
+    return docs.select(*(F.col(k).cast("long") for k in keys), F.col("text").cast("string")).mapInArrow(
+        compute, ", ".join(f"{k} long" for k in (*keys, "fingerprint"))
     )
 
 
@@ -130,7 +130,25 @@ def near_duplicate_groups(
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents that stand first in their group, with all their columns."""
-    groups = near_duplicate_groups(spark, docs, shingle_words, max_distance)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, with all its columns.
+
+    The row with the smallest doc_id stays; one without doc_id stays only if no
+    other is in its group. Rows that repeat both doc_id and text count as copies
+    too, and rows with one doc_id and different texts are grouped by their texts.
+    """
+    work_root(spark)
+    hashed = docs.withColumns({"_a": F.xxhash64("text"), "_b": F.xxhash64(F.lit(1), "text")})
+    keys = ("doc_id", "_a", "_b")
+    rows = fingerprints(hashed, shingle_words, keys=keys).groupBy(*keys, "fingerprint").count().checkpoint()
+    pairs = close_pairs(rows.select(F.col("fingerprint").alias("f")).distinct(), max_distance)
+    groups = connected_components(spark, pairs).toDF("fingerprint", "component")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_a", "_b")
+    rows = rows.join(groups, "fingerprint", "left").select(*keys, "count", F.coalesce("component", "fingerprint").alias("group"), order.alias("order"))
+    first = rows.groupBy("group").agg(F.min("order").alias("first"))
+    # most rows stay and are the only ones with their id and text, so only the others are looked up
+    marked = rows.join(first, "group").select(F.col("doc_id").alias("_id"), F.col("_a").alias("_x"), F.col("_b").alias("_y"), "count", (F.col("order") == F.col("first")).alias("stays"))
+    marked = marked.where("count > 1 or not stays").checkpoint()
+    same = F.expr("cast(doc_id as long) <=> _id and _a = _x and _b = _y")
+    single = hashed.join(marked, same, "left_anti")
+    repeated = hashed.join(marked.where("stays"), same, "left_semi").dropDuplicates(list(keys))
+    return single.union(repeated).select(docs.columns)

@@ -57,6 +57,18 @@ def test_stages_keep_clean_documents_and_drop_planted_ones(spark, tmp_path):
     assert set(ids["packing"]) == set(ids["passage_dedup"]) and len(found["packing"]) == len(found["passage_dedup"])
 
 
+def test_a_repeated_row_stays_once_with_its_text(spark, tmp_path):
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(100))
+    one, two, three, four = (prose() for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (3, three), (None, three), (4, four), (4, prose())]
+    docs = write_tables(spark, tmp_path, rows, [])
+    stages = dict(corpus_pipeline.STAGES)
+    single = stages["near_duplicates"](spark, docs, str(tmp_path)).checkpoint()
+    kept = [(r["doc_id"], r["text"]) for r in stages["passage_dedup"](spark, single, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (None, two), (3, three), *rows[6:]], key=str)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
