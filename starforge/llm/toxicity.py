@@ -245,6 +245,15 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample
     return ToxicityModel([terms[i] for i in chosen], fit_classifier(features(counts), posterior))
 
 
+def toxicity_of(texts: pd.Series, voters: Voters, model: ToxicityModel) -> np.ndarray:
+    """Score of each text; ``voters`` are those of the model's lexicon."""
+    counts = np.zeros((len(texts), len(voters.names)), np.float32)
+    for i, text in enumerate(texts):
+        for voter, n in voters.hits(text or "").items():
+            counts[i, voter] = n
+    return 1 / (1 + np.exp(-np.clip(features(counts) @ model.weights, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from 0.5 on) of every whole text.
 
@@ -255,11 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         voters = Voters(model.lexicon)
         for f in frames:
-            counts = np.zeros((len(f), len(voters.names)), np.float32)
-            for i, text in enumerate(f["text"]):
-                for voter, n in voters.hits(text or "").items():
-                    counts[i, voter] = n
-            p = 1 / (1 + np.exp(-np.clip(features(counts) @ model.weights, -30, 30)))
+            p = toxicity_of(f["text"], voters, model)
             yield pd.DataFrame({"doc_id": f["doc_id"], "score": p, "predicted": (p >= 0.5).astype(np.int32)})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, predicted int")
@@ -268,7 +273,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not predicted toxic, with all their columns.
 
-    A doc_id goes if any of its rows is toxic; rows without a doc_id stay.
+    Each row is judged by its own text, also if its doc_id is null or repeated.
     """
-    toxic = score_toxicity(docs, fit_toxicity(spark, docs, labels)).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    model = fit_toxicity(spark, docs, labels)
+
+    @F.pandas_udf("boolean")
+    def toxic(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        voters = Voters(model.lexicon)
+        for texts in batches:
+            yield pd.Series(toxicity_of(texts, voters, model) >= 0.5)
+
+    return docs.where(~toxic(F.col("text").cast("string")))

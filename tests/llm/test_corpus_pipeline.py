@@ -69,6 +69,16 @@ def test_a_repeated_row_stays_once_with_its_text(spark, tmp_path):
     assert sorted(kept, key=str) == sorted([(1, one), (None, two), (3, three), *rows[6:]], key=str)
 
 
+def test_toxic_rows_go_by_their_own_text(spark, tmp_path):
+    rng = random.Random(10)
+    prose = lambda: " ".join("".join(rng.choices("klmnop", k=5)) for _ in range(40))
+    rows = [(i, prose() + (" " + " ".join(rng.sample(INSULTS, 2)) if i % 5 == 0 else "")) for i in range(200)]
+    clean, toxic = prose(), f"{prose()} {' '.join(INSULTS)}"
+    docs = write_tables(spark, tmp_path, [*rows, (None, toxic), (None, clean), (900, toxic), (900, clean)], [(i, int(i % 5 == 0)) for i in range(200)])
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null or doc_id = 900").collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted([(None, clean), (900, clean)], key=str)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
