@@ -6,9 +6,9 @@ beginning before it. What that decision needs is bounded, so it makes a state, a
 each transition emits by how many tokens the count changes. States are compiled
 when a text first leads to them.
 
-All distinct words of a batch run side by side. Words longer than a chunk are cut;
-each chunk is a map from its first state to its last one and a count, and the maps
-are composed along the word.
+All distinct words of a batch run side by side. Words longer than a chunk are cut.
+Each chunk first runs from the start state, and again whenever the chunk before it
+turns out to end in another state than it began with.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ class TokenCounter:
         start = np.zeros(len(word), np.int32)
         end, count = self._run(symbols, begin, length, start)
         later = np.flatnonzero(nth > 0)
-        # Most chunks end in one state wherever they began, so few rounds compose the maps.
+        # Most chunks end in one state wherever they began, so few rounds are needed; at worst one for each chunk of a word.
         while len(wrong := later[start[later] != end[later - 1]]):
             start[wrong] = end[wrong - 1]
             end[wrong], count[wrong] = self._run(symbols, begin[wrong], length[wrong], start[wrong])
