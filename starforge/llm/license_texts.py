@@ -3,8 +3,8 @@
 Long texts lie in the folder ``spdx``, one file each. Licences are copied with and
 without their headings, appendices and list numbers, so each such form is listed.
 GNU licence texts have the identifier that ends in "-only"; "-or-later" is said by
-notices. There is no text here for AGPL, EPL, or the Creative Commons licences with
-NonCommercial or NoDerivatives; of these, AGPL and Creative Commons are known by
+notices. There is no text here for AGPL, EPL, OFL, or the Creative Commons licences
+with NonCommercial or NoDerivatives; of these, AGPL and Creative Commons are known by
 their notices.
 """
 
