@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.llm import bpe, licenses, lines, nearest, packing, repeats, simhash, token_counts, toxicity, vector_links
+from starforge.llm import bpe, copies, licenses, lines, nearest, packing, repeats, simhash, token_counts, toxicity, vector_links
 from starforge.session import prepare
 from starforge.sources.tables import load
 
@@ -67,3 +67,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def encode_decode_digests(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(prepare(spark), load(spark, root, "documents"), word_tokenizer_path())
+
+
+def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with one text, A-Z and a-z taken as equal, and the row of each that stays."""
+    return copies.exact_copies(prepare(spark), load(spark, root, "documents"))
