@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.llm import bpe, copies, licenses, lines, nearest, packing, repeats, simhash, token_counts, toxicity, vector_links
+from starforge.llm import (
+    bpe,
+    copies,
+    lexical,
+    licenses,
+    lines,
+    nearest,
+    packing,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+    vector_codes,
+    vector_links,
+)
 from starforge.session import prepare
 from starforge.sources.tables import load
 
@@ -72,3 +86,13 @@ def encode_decode_digests(spark: SparkSession, root: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with one text, A-Z and a-z taken as equal, and the row of each that stays."""
     return copies.exact_copies(prepare(spark), load(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see what training text comes close to it."""
+    return lexical.rank_documents(prepare(spark), load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of four bytes for every embedding, and how much it loses."""
+    return vector_codes.encode_vectors(prepare(spark), load(spark, root, "embeddings"))
