@@ -60,7 +60,7 @@ class DocumentTree:
     its parent; one with a single branch is joined with it.
     """
 
-    def __init__(self, paths: list[list[int]], counts: list[list[int]], m: np.ndarray, ids: list, terms: int):
+    def __init__(self, paths: list[list[int]], counts: list[list[int]], m: np.ndarray, ids: list, terms: int, leaf: int = LEAF):
         order = sorted(range(len(paths)), key=paths.__getitem__)
         paths = [paths[i] for i in order]
         self.ids = [ids[i] for i in order]
@@ -70,7 +70,7 @@ class DocumentTree:
         self.tf[row, [t for p in paths for t in p]] = [c for i in order for c in counts[i]]
         self.spans: list[tuple[int, int]] = []
         self.children: list[list[int]] = []
-        parents = self._grow(paths)
+        parents = self._grow(paths, leaf)
         most = np.zeros((len(parents), terms), np.int64)
         least = np.full(len(parents), np.iinfo(np.int64).max)
         for node in range(len(parents) - 1, -1, -1):
@@ -82,7 +82,7 @@ class DocumentTree:
                 least[parents[node]] = min(least[parents[node]], least[node])
         self.most = impact(most, least[:, None]).T.copy()
 
-    def _grow(self, paths: list[list[int]]) -> list[int]:
+    def _grow(self, paths: list[list[int]], leaf: int) -> list[int]:
         parents, todo = [], [(0, len(paths), 0, 0)]
         while todo:
             low, high, depth, parent = todo.pop()
@@ -93,7 +93,7 @@ class DocumentTree:
             if node:
                 self.children[parent].append(node)
             first, last = paths[low], paths[high - 1]
-            if high - low <= LEAF or first == last:
+            if high - low <= leaf or first == last:
                 continue
             while depth < len(first) and first[depth] == last[depth]:
                 depth += 1
@@ -176,7 +176,7 @@ def _search(docs: DataFrame, items: list[Counter], k: int) -> DataFrame | None:
                 order = np.argsort(path := place[terms.values.to_numpy()])
                 paths.append(path[order].tolist())
                 counts.append(own.values.to_numpy()[order].tolist())
-            tree = DocumentTree(paths, counts, part.column("m").to_numpy(), part.column("doc_id").to_pylist(), len(frequent))
+            tree = DocumentTree(paths, counts, part.column("m").to_numpy(), part.column("doc_id").to_pylist(), len(frequent), LEAF)
             best = [tree.search(*query, found, k) if len(query[0]) else [] for query, found in zip(queries, best)]
         out = [(i, doc, -score) for i, found in enumerate(best) for score, _, doc in found]
         columns = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, [pa.int32(), pa.int64(), pa.int64()])]

@@ -89,11 +89,11 @@ def _merged(points: np.ndarray, balls: list[_Ball]) -> _Ball:
     return next(ball for ball in balls if ball is not None)
 
 
-def _grow(points: np.ndarray, members: np.ndarray) -> _Ball:
+def _grow(points: np.ndarray, members: np.ndarray, leaf: int) -> _Ball:
     ball = _Ball(points, members)
-    if len(members) <= LEAF or ball.radius == 0:
+    if len(members) <= leaf or ball.radius == 0:
         return ball
-    return _merged(points, [_grow(points, group) for group in _anchor_groups(points, members)])
+    return _merged(points, [_grow(points, group, leaf) for group in _anchor_groups(points, members)])
 
 
 class MetricTree:
@@ -111,8 +111,8 @@ class MetricTree:
         self.centres = self.sums / np.diff(arrays["spans"][:, :2])
 
     @classmethod
-    def build(cls, points: np.ndarray) -> MetricTree:
-        root = _grow(points, np.arange(len(points)))
+    def build(cls, points: np.ndarray, leaf: int = LEAF) -> MetricTree:
+        root = _grow(points, np.arange(len(points)), leaf)
         spans, sums, radius, todo = [], [], [], [(root, 0, -1)]
         while todo:
             ball, start, parent = todo.pop()
@@ -178,7 +178,7 @@ def _tree_blocks(vectors: DataFrame, width: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, BLOCK) for b in batches for i in range(0, len(b), BLOCK)):
-            trees = [MetricTree.build(p).dump() for p in _whole_parts(pa.chunked_array([part.column("embedding")]), width)]
+            trees = [MetricTree.build(p, LEAF).dump() for p in _whole_parts(pa.chunked_array([part.column("embedding")]), width)]
             columns = [[part.column("vec_id").to_pylist()], [part.column("label").to_pylist()], [trees]]
             types = [pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["ids", "labels", "trees"])
