@@ -39,8 +39,10 @@ COPYRIGHT_PROSE = (
     "also|and|are|conventions?|disclaimers?|doctrines|holders?|if|in|including|infringement|interests?|laws?|licen[cs]es?|like|line|more|notices?|of|on|or"
     "|owners?|ownership|patent|permissions?|protection|resulting|statements?|the\\W+(?:software|library)|then|those|treaty"
 )
+#: Anything in a line but letters and digits of any script.
+MARKS = r"[^\p{L}\p{N}\n]*"
 #: A line that only says whose the rights are.
-COPYRIGHT_LINE = rf"(?m)^\W*(?:copyright\b(?![^\w©]*(?:{COPYRIGHT_PROSE})\b).*|(?:\(c\)|©).*|all rights reserved\W*)$"
+COPYRIGHT_LINE = rf"(?m)^{MARKS}(?:copyright\b(?![^\w©]*(?:{COPYRIGHT_PROSE})\b).*|(?:\(c\)|©).*|all rights reserved{MARKS})$"
 #: Texts are compared by their digest only if they begin with so many words of a known one.
 FIRST_WORDS = 3
 

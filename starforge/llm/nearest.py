@@ -82,10 +82,13 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: DataFra
     Both tables have vec_id and embedding. A vector is no neighbour of a query
     with its own vec_id. Ties go to the smaller vec_id. Rows without a vec_id and
     vectors that are null, zero or hold null or non-finite components take no part.
-    A query gets fewer rows only if there are fewer vectors.
+    A query gets fewer rows only if there are fewer vectors. A repeated row of
+    vectors is a neighbour of its own; of query rows with one vec_id, the one with the
+    smallest vector is searched.
     """
     work_root(spark)
     vectors, queries = (t.select("vec_id", "embedding").where(usable("embedding") & F.col("vec_id").isNotNull()) for t in (vectors, queries))
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, m = vectors.count(), queries.count()
     blocks, query_blocks = max(1, -(-n // VECTORS_PER_BLOCK)), max(1, -(-m // QUERIES_PER_BLOCK))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -141,8 +141,11 @@ def _deal_again(passages: DataFrame, length: int, gram: int) -> DataFrame:
             )
 
     dealt = passages.mapInArrow(cut, PASSAGE + ", again boolean").checkpoint()
-    met = dealt.groupBy("key").agg(F.sum(F.expr("if(twice or again, 2, 1)")).alias("n")).where("n > 1").select("key")
-    return dealt.join(met, "key").select(passages.columns)
+    same = ["key"]
+    if gram == length:  # each hash is that of one window, whose bytes tell whether it is repeated
+        dealt, same = dealt.withColumn("window", F.substring("passage", 1, length)), ["key", "window"]
+    met = dealt.groupBy(*same).agg(F.sum(F.expr("if(twice or again, 2, 1)")).alias("n")).where("n > 1").select(*same)
+    return dealt.join(met, same).select(passages.columns)
 
 
 def _repeated_windows(passages: DataFrame, length: int) -> DataFrame:
@@ -225,7 +228,7 @@ def repeated_passages(
         small = _repeated_windows(passages.join(large, "key", "left_anti"), length)
         found = small if found is None else found.union(small)
         passages = _deal_again(passages.join(large, "key", "left_semi"), length, gram)
-        if gram == length:  # windows with one hash are equal now, and all in groups of two or more
+        if gram == length:  # all windows left are equal to another one
             windows = F.octet_length("passage") - length + 1
             found = found.union(passages.select("a", "b", "start", (F.col("start") + windows).alias("stop")))
             passages = passages.limit(0)
@@ -251,9 +254,11 @@ def _kept(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _with_starts(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
+    """Columns 0, 1, ... of the documents, whatever their names, and starts."""
     found = repeated_passages(spark, docs.select("doc_id", "text"), length)
-    hashed = docs.withColumns({"_a": F.xxhash64("text"), "_b": F.xxhash64(F.lit(1), "text")})
-    return hashed.join(found.toDF("_a", "_b", "_starts"), ["_a", "_b"], "left").drop("_a", "_b")
+    text = str(docs.columns.index("text"))
+    own = docs.toDF(*map(str, range(len(docs.columns)))).withColumns({"a": F.xxhash64(text), "b": F.xxhash64(F.lit(1), text)})
+    return own.join(found, ["a", "b"], "left").drop("a", "b")
 
 
 def repeated_passage_report(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
@@ -267,7 +272,7 @@ def repeated_passage_report(spark: SparkSession, docs: DataFrame, length: int =
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column("text"), batch.column("_starts").to_pylist()):
+            for text, starts in zip(batch.column("text"), batch.column("starts").to_pylist()):
                 raw, spans = (text.as_py() or "").encode(), _cover(starts, length)
                 removed = sum(b - a for a, b in spans)
                 rows.append((len(raw), removed, len(spans), hashlib.sha256(_kept(raw, spans)).hexdigest()))
@@ -275,7 +280,7 @@ def repeated_passage_report(spark: SparkSession, docs: DataFrame, length: int =
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return _with_starts(spark, docs.select("doc_id", "text"), length).select("doc_id", "text", "_starts").mapInArrow(report, schema)
+    return _with_starts(spark, docs.select("doc_id", "text"), length).toDF("doc_id", "text", "starts").mapInArrow(report, schema)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, length: int = 400) -> DataFrame:
@@ -289,4 +294,6 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, length: int = 4
     def cut(text, starts):
         return text.combine(starts, lambda t, s: t if t is None or s is None or not len(s) else _kept(t.encode(), _cover(s, length)).decode(errors="ignore"))
 
-    return _with_starts(spark, docs, length).withColumn("text", F.when(F.col("_starts").isNull(), F.col("text")).otherwise(cut("text", "_starts"))).select(docs.columns)
+    text = str(docs.columns.index("text"))
+    left = F.when(F.col("starts").isNull(), F.col(text)).otherwise(cut(text, "starts"))
+    return _with_starts(spark, docs, length).withColumn(text, left).drop("starts").toDF(*docs.columns)

@@ -76,6 +76,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
+    if max_distance == 0:  # distinct fingerprints differ
+        return prints.sparkSession.createDataFrame([], "a long, b long")
     blocks = max_distance + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
     masks = [sum(1 << bit for bit in range(edges[i], edges[i + 1])) for i in range(blocks)]
@@ -137,18 +139,21 @@ def one_per_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3,
     too, and rows with one doc_id and different texts are grouped by their texts.
     """
     work_root(spark)
-    hashed = docs.withColumns({"_a": F.xxhash64("text"), "_b": F.xxhash64(F.lit(1), "text")})
-    keys = ("doc_id", "_a", "_b")
-    rows = fingerprints(hashed, shingle_words, keys=keys).groupBy(*keys, "fingerprint").count().checkpoint()
+    # the documents' own columns get other names meanwhile, as they may be called like those added here
+    names = {c: f"doc_{i}" for i, c in enumerate(docs.columns)}
+    text, doc_id = names["text"], names["doc_id"]
+    hashed = docs.withColumnsRenamed(names).withColumns({"doc_id": F.col(doc_id).cast("long"), "a": F.xxhash64(text), "b": F.xxhash64(F.lit(1), text)})
+    keys = ("doc_id", "a", "b")
+    rows = fingerprints(hashed.select(*keys, F.col(text).alias("text")), shingle_words, keys=keys).groupBy(*keys, "fingerprint").count().checkpoint()
     pairs = close_pairs(rows.select(F.col("fingerprint").alias("f")).distinct(), max_distance)
     groups = connected_components(spark, pairs).toDF("fingerprint", "component")
-    order = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "_a", "_b")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "a", "b")
     rows = rows.join(groups, "fingerprint", "left").select(*keys, "count", F.coalesce("component", "fingerprint").alias("group"), order.alias("order"))
     first = rows.groupBy("group").agg(F.min("order").alias("first"))
     # most rows stay and are the only ones with their id and text, so only the others are looked up
-    marked = rows.join(first, "group").select(F.col("doc_id").alias("_id"), F.col("_a").alias("_x"), F.col("_b").alias("_y"), "count", (F.col("order") == F.col("first")).alias("stays"))
+    marked = rows.join(first, "group").select(F.col("doc_id").alias("id"), F.col("a").alias("x"), F.col("b").alias("y"), "count", (F.col("order") == F.col("first")).alias("stays"))
     marked = marked.where("count > 1 or not stays").checkpoint()
-    same = F.expr("cast(doc_id as long) <=> _id and _a = _x and _b = _y")
+    same = F.expr("doc_id <=> id and a = x and b = y")
     single = hashed.join(marked, same, "left_anti")
     repeated = hashed.join(marked.where("stays"), same, "left_semi").dropDuplicates(list(keys))
-    return single.union(repeated).select(docs.columns)
+    return single.union(repeated).select(*names.values()).toDF(*docs.columns)

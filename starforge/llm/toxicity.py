@@ -28,8 +28,8 @@ from starforge.session import work_root
 
 #: Labelled documents the model is fitted on.
 SAMPLE_DOCS = 20_000
-#: Terms that may become lexicon voters.
-CANDIDATES = 2_000
+#: Terms of the sample that may become lexicon voters, the most telling first.
+MAX_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6)
 #: A voter must occur in so many toxic documents, and be so many times as frequent there.
 MIN_TOXIC_DOCS, MIN_LIFT = 3, 12.0
@@ -55,8 +55,8 @@ def terms_of(text: str) -> set[str]:
     return words | {w[:n] + "*" for n in STEM_LENGTHS for w in words if len(w) >= n}
 
 
-def mine_lexicon(sample: DataFrame) -> list[str]:
-    """Terms that mark toxic documents, most telling first; of equals, the longest."""
+def mine_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+    """At most ``max_terms`` terms that mark toxic documents, most telling first; of equals, the longest."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = {0: Counter(), 1: Counter()}
@@ -75,7 +75,7 @@ def mine_lexicon(sample: DataFrame) -> list[str]:
         .agg(F.sum(F.expr("if(toxic = 1, docs, 0)")).alias("t"), F.sum(F.expr("if(toxic = 0, docs, 0)")).alias("o"))
         .where((F.col("t") >= MIN_TOXIC_DOCS) & (lift >= MIN_LIFT))
         .orderBy(F.desc(F.col("t") * F.log(lift)), F.desc(F.length("term")), "term")
-        .limit(CANDIDATES)
+        .limit(max_terms)
         .collect()
     )
     return [r["term"] for r in found]
@@ -209,9 +209,12 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Fit on at most ``sample_docs`` labelled documents, chosen by a hash of the id.
 
+    Of the terms in this sample that mark toxic documents, the ``max_terms`` most telling
+    ones may become voters; this bounds the model, and all texts are scored by it.
+
     Rows that held_out() keeps apart, and labels that are null or not 0 or 1, are
     not used. Without labelled documents every text scores 0.
     """
@@ -219,7 +222,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample
     known = labels.where(~held_out("doc_id") & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     sample = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic").repartition(16).checkpoint()
-    terms = mine_lexicon(sample)
+    terms = mine_lexicon(sample, max_terms)
 
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         voters = Voters(terms)

@@ -24,7 +24,8 @@ from starforge.session import work_root
 
 #: Vectors of one interval, and of the smallest parts that are compared one by one.
 INTERVAL, LEAF = 2048, 256
-DIRECTIONS = 3
+#: Directions of the grid, and those by which parts are found too far apart.
+GRID, DIRECTIONS = 3, 16
 
 
 def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
@@ -47,14 +48,15 @@ def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
 
 def _intervals(distinct: DataFrame, directions: np.ndarray, reach: float) -> DataFrame:
     """Vectors in grid order with the number of their interval."""
-    places = ", ".join(f"p{i} double, c{i} int" for i in range(directions.shape[1]))
+    cells = range(min(GRID, directions.shape[1]))
+    places = ", ".join([*(f"p{i} double" for i in range(directions.shape[1])), *(f"c{i} int" for i in cells)])
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = same_width(matrix(pa.chunked_array([batch.column("embedding")])), directions.T)[0]
             p = (unit_rows(x) if len(x) else x) @ directions
-            columns = [c for i in range(p.shape[1]) for c in (pa.array(p[:, i]), pa.array(np.floor(p[:, i] / reach).astype(np.int32)))]
-            names = [n for i in range(p.shape[1]) for n in (f"p{i}", f"c{i}")]
+            columns = [*map(pa.array, p.T.copy()), *(pa.array(np.floor(p[:, i] / reach).astype(np.int32)) for i in cells)]
+            names = [*(f"p{i}" for i in range(p.shape[1])), *(f"c{i}" for i in cells)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *names])
 
     def number(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +71,7 @@ def _intervals(distinct: DataFrame, directions: np.ndarray, reach: float) -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "block"])
 
     schema = "label string, first_id long, copies long, embedding array<double>"
-    order = ["label", *(f"c{i}" for i in range(directions.shape[1])), "p0"]
+    order = ["label", *(f"c{i}" for i in cells), "p0"]
     grid = distinct.mapInArrow(project, f"{schema}, {places}")
     return grid.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(number, f"{schema}, {places}, block long")
 
@@ -173,7 +175,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
     places = [f"p{i}" for i in range(directions.shape[1])]
 
     def join(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("block", "ascending"), *((f"c{i}", "ascending") for i in range(len(places))), ("p0", "ascending")])
+        rows = rows.sort_by([("block", "ascending"), *((f"c{i}", "ascending") for i in range(min(GRID, len(places)))), ("p0", "ascending")])
         block = rows.column("block").to_numpy()
         cut = int(np.searchsorted(block, block[0], "right"))
         same = cut == len(rows)
@@ -189,7 +191,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
         n = np.concatenate([*(n[n > 0] for _, n in links), np.zeros(len(edges), np.int64)])
         return pa.table([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "links"])
 
-    work = grid.join(sides, "block").select("pair", "block", "first_id", "copies", "embedding", *places, *(f"c{i}" for i in range(len(places))))
+    work = grid.join(sides, "block").select("pair", "block", "first_id", "copies", "embedding", *places, *(f"c{i}" for i in range(min(GRID, len(places)))))
     found = work.groupBy("pair").applyInArrow(join, "a long, b long, links long").checkpoint()
     links = found.where("a = b").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     components = connected_components(spark, found.where("a <> b").select("a", "b"))

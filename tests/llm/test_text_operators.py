@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -185,3 +186,42 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(kept) > 100 and sum(r["predicted"] == r["toxic"] for r in kept) >= 0.98 * len(kept)
     assert scored.count() == 903 and scored.where("score between 0 and 1").count() == 903
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(spark, docs, truth.limit(0))).where("predicted = 1").count() == 0
+
+
+@pytest.mark.parametrize("before", ["Это текст на русском языке.\nВторая строка.", "これは日本語の文章です。\n二行目です。"])
+def test_a_licence_behind_other_text_is_not_the_whole_text(spark, before):
+    known = licenses.known_licenses(spark)
+    docs = corpus(spark, [(1, f"{before}\nCopyright 2019 Jane Doe\n\n{MIT}"), (2, MIT)])
+    found = {r["doc_id"]: r["license_id"] for r in licenses.scan_licenses(docs, known).collect()}
+    assert found == {1: None, 2: "MIT"}
+
+
+def test_licence_scan_of_very_many_blank_lines_and_of_nothing(spark):
+    known = licenses.known_licenses(spark)
+    docs = corpus(spark, [(1, "\n" * 100_000 + MIT), (2, "\n - " * 100_000)])
+    started = time.monotonic()
+    found = {r["doc_id"]: r["license_id"] for r in licenses.scan_licenses(docs, known).collect()}
+    assert found == {1: "MIT", 2: None} and time.monotonic() - started < 60
+    assert licenses.scan_licenses(docs.limit(0), known).count() == 0
+
+
+def test_documents_may_have_any_other_columns(spark):
+    names = ["_id", "_a", "_b", "a", "b", "id", "x", "y", "count", "fingerprint", "starts", "0", "keep"]
+    long = " ".join(f"w{i * i}" for i in range(80))
+    rows = [(1, "first:" + long, *names), (2, long + "second", *names), (3, "third text", *names), (4, "third text", *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    single = simhash.one_per_group(spark, docs, max_distance=0)
+    assert single.columns == docs.columns
+    assert sorted(tuple(r) for r in single.collect()) == rows[:3]
+    cut = repeats.drop_repeated_passages(spark, docs, 200)
+    assert cut.columns == docs.columns
+    left = {1: "first:", 2: "second", 3: "third text", 4: "third text"}
+    assert sorted(tuple(r) for r in cut.collect()) == [(i, left[i], *names) for i, *_ in rows]
+
+
+def test_text_operators_on_an_empty_table(spark):
+    docs = corpus(spark, [(1, "x")]).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    assert repeats.repeated_passage_report(spark, docs).count() == 0
+    assert simhash.near_duplicate_groups(spark, docs).count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(spark, docs, labels)).count() == 0

@@ -51,5 +51,6 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark, monkeypatch):
         hits += len({r["vec_id"] for r in own} & set(np.argsort(-score)[:5].tolist()))
     assert len(got) == 5 * len(queries) and hits >= 0.9 * 5 * len(queries)
     few = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 1.0], 0)], SCHEMA)
+    assert nearest.nearest_neighbours(spark, few, few.union(few)).count() == 2  # a repeated query is searched once
     assert [tuple(r)[:3] for r in nearest.nearest_neighbours(spark, few, few).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
     assert nearest.nearest_neighbours(spark, df.limit(0), df).count() == 0
