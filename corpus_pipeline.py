@@ -13,6 +13,9 @@ from starforge.llm.queries import word_tokenizer_path
 from starforge.session import prepare, scratch_path
 from starforge.sources.tables import load
 
+#: Passages that repeat go from this length on: about 50 words.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't predicted toxic."""
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur more than once."""
-    return repeats.drop_repeated_passages(prepare(spark), docs)
+    return repeats.drop_repeated_passages(prepare(spark), docs, PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
