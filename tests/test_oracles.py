@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from starforge.plans import dimensions, facts, relational, reports
+from starforge.plans import audience, dimensions, facts, relational, reports
 
 from helpers import rows_of, same_rows
 
@@ -40,6 +40,11 @@ CASES = {
     "fact_serial_key_append": (facts.fact_serial_key_append, facts.FACT_SERIAL_KEY_APPEND_SQL),
     "songs_declared_schema_scan": (facts.songs_declared_schema_scan, facts.SONGS_DECLARED_SCHEMA_SCAN_SQL),
     "relational_star_load": (relational.relational_star_load, relational.RELATIONAL_STAR_LOAD_SQL),
+    "signup_cohort_retention": (audience.signup_cohort_retention, audience.SIGNUP_COHORT_RETENTION_SQL),
+    "play_report_subtotals": (audience.play_report_subtotals, audience.PLAY_REPORT_SUBTOTALS_SQL),
+    "peak_open_sessions": (audience.peak_open_sessions, audience.PEAK_OPEN_SESSIONS_SQL),
+    "advert_before_upgrade": (audience.advert_before_upgrade, audience.ADVERT_BEFORE_UPGRADE_SQL),
+    "artist_listening_time": (audience.artist_listening_time, audience.ARTIST_LISTENING_TIME_SQL),
 }
 
 TABLES = ["activity_log", "song_catalog", "raw_log_lines", "landing_files", "known_users", "quality_checks"]
