@@ -45,3 +45,25 @@ def previous_value(
         .drop("_pv_b", "_pv_before")
     )
 
+
+def ordered_position(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], path: str, name: str = "position"
+) -> DataFrame:
+    """``row_number() OVER (PARTITION BY groups ORDER BY order)``, also for groups
+    of any size.
+
+    All rows are sorted once, over all tasks, and stored at ``path``, a place that
+    isn't used yet. A row's position is its place in its task's part of the group, plus the
+    rows of the group in the parts before. ``groups`` must not be null.
+    """
+    spark = df.sparkSession
+    by = [*[F.col(g) for g in groups], *order]
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    placed.withColumn("_op_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_op_part", F.shiftright("_op_id", 33))
+    # one row for each group and task
+    parts = rows.groupBy(*groups, "_op_part").agg(F.min("_op_id").alias("_op_first"), F.count("*").alias("_op_n"))
+    before = F.sum("_op_n").over(Window.partitionBy(*groups).orderBy("_op_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(*groups, "_op_part", "_op_first", F.coalesce(before, F.lit(0)).alias("_op_before"))
+    place = F.col("_op_before") + F.col("_op_id") - F.col("_op_first") + 1
+    return rows.join(parts, [*groups, "_op_part"]).select(*df.columns, place.alias(name))
