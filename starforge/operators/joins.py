@@ -1,48 +1,11 @@
-"""Equality joins between plays and the song catalogue.
-
-None of these forces a broadcast: the catalogue grows with the data, so the
-choice between a broadcast and a sort-merge join is left to adaptive query
-execution, which broadcasts only when the runtime size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold`` and splits skewed partitions
-of hot songs otherwise.
-"""
+"""SQL's ``NOT IN`` as a join that scales with both sides."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_catalog(songs: DataFrame, artists: DataFrame, how: str = "inner") -> DataFrame:
-    """Songs joined to artists on ``artist_id``."""
-    return songs.join(artists, "artist_id", how)
-
-
-def _cond(left: DataFrame, right: DataFrame, on: Sequence[tuple]) -> Column:
-    cond = None
-    for pair in on:
-        lc, rc = pair[0], pair[1]
-        le = left[lc] if isinstance(lc, str) else lc
-        re = right[rc] if isinstance(rc, str) else rc
-        c = le == re
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def match_inner(events: DataFrame, catalog: DataFrame, on: Sequence[tuple]) -> DataFrame:
-    """Inner join on the listed (event column, catalogue column) pairs: misses
-    drop, repeated catalogue rows fan out."""
-    return events.join(catalog, _cond(events, catalog, on), "inner")
-
-
-def match_left(events: DataFrame, catalog: DataFrame, on: Sequence[tuple]) -> DataFrame:
-    """Left join on the listed pairs: misses stay with null catalogue columns,
-    repeated catalogue rows fan out."""
-    return events.join(catalog, _cond(events, catalog, on), "left")
-
-
 def anti_not_in(
     batch: DataFrame, target: DataFrame, key: str, target_key: str | None = None
 ) -> DataFrame:

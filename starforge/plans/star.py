@@ -32,7 +32,7 @@ from starforge.functions.timeparts import (
     weekday_number,
 )
 from starforge.operators.aggregates import distinct_rows
-from starforge.operators.clean import filter_plays
+from starforge.operators.clean import filter_not_null, filter_plays
 from starforge.operators.joins import anti_not_in
 from starforge.operators.merge import first_per_key, last_per_key, upsert_columns
 
@@ -137,7 +137,7 @@ def artists_not_null(catalog: DataFrame) -> DataFrame:
             for s, t in ARTIST_RENAME.items()
         ]
     )
-    return distinct_rows(staged.where(F.col("artist_id").isNotNull())).select(
+    return distinct_rows(filter_not_null(staged, ["artist_id"])).select(
         "artist_id",
         "name",
         "location",
@@ -150,7 +150,7 @@ def artists_last_wins(catalog: DataFrame, target: DataFrame | None = None) -> Da
     """One row per ``artist_id``: every column from the last eligible record in
     arrival order, nulls included; records with a null id or name are not
     eligible. Coordinates as ``decimal(18,10)``, mapped by name."""
-    eligible = catalog.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
+    eligible = filter_not_null(catalog, ["artist_id", "artist_name"])
     dec = DecimalType(18, 10)
     rows = eligible.select(
         "artist_id",

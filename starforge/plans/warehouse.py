@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.functions.keys import unique_key
 from starforge.functions.text import text_to_int
 from starforge.operators.aggregates import table_counts
-from starforge.operators.clean import blanks_to_null, filter_not_null, truncate_strings
+from starforge.operators.clean import blanks_to_null, truncate_strings
 from starforge.operators.tables import (
     create_tables,
     drop_tables,
@@ -95,7 +95,8 @@ def run_warehouse(spark: SparkSession, catalog: DataFrame, log_df: DataFrame, da
     _append_checked(star.artists_not_null(songs_st), database, "artists", left_out)
     _append_checked(star.time_distinct_events(events), database, "time", left_out)
 
-    start = (read_table(spark, database, "songplays").agg(F.max("songplay_id")).first()[0] or -1) + 1
+    last = read_table(spark, database, "songplays").agg(F.max("songplay_id")).first()[0]
+    start = 0 if last is None else last + 1
     fact = star.songplays_matched(plays.withColumn("userId", F.col("userId").cast("string")), songs_st)
     fact = fact.withColumn("songplay_id", unique_key() + F.lit(start))
     _append_checked(fact, database, "songplays", left_out)
