@@ -7,8 +7,9 @@ each transition emits by how many tokens the count changes. States are compiled
 when a text first leads to them.
 
 All distinct words of a batch run side by side. Words longer than a chunk are cut.
-Each chunk first runs from the start state, and again whenever the chunk before it
-turns out to end in another state than it began with.
+Each chunk gets a map from the states it may begin in to the state it ends in and the
+tokens it emits. These are the start state and all states that the chunk before may end
+in, of which there are few. A parallel prefix scan composes the maps of a word.
 """
 
 from __future__ import annotations
@@ -158,14 +159,24 @@ class TokenCounter:
         nth = np.arange(len(word)) - first[word]
         begin = offsets[:-1][word] + nth * CHUNK
         length = np.minimum(CHUNK, offsets[1:][word] - begin)
-        start = np.zeros(len(word), np.int32)
-        end, count = self._run(symbols, begin, length, start)
-        later = np.flatnonzero(nth > 0)
-        # Most chunks end in one state wherever they began, so few rounds are needed; at worst one for each chunk of a word.
-        while len(wrong := later[start[later] != end[later - 1]]):
-            start[wrong] = end[wrong - 1]
-            end[wrong], count[wrong] = self._run(symbols, begin[wrong], length[wrong], start[wrong])
-        return row_sums(count, first)
+        # each entry of the maps: chunk, first state, last state and count
+        key, end, count = np.arange(len(word)) << 32, *self._run(symbols, begin, length, np.zeros(len(word), np.int32))
+        goes_on = np.append(word[1:] == word[:-1], False)[: len(word)]
+        follows = lambda key, end: np.where(goes_on[key >> 32], ((key >> 32) + 1) << 32 | end, -1)
+        new = follows(key, end)
+        while len(new := new[new >= 0]) and len(new := np.setdiff1d(new, key)):
+            at = new >> 32
+            ends, counts = self._run(symbols, begin[at], length[at], (new & 0xFFFFFFFF).astype(np.int32))
+            key, end, count = np.append(key, new), np.append(end, ends), np.append(count, counts)
+            new = follows(new, ends)
+        # join each entry with the one that follows it, then with the joined ones, twice as far each time
+        order = np.argsort(key)
+        key, end, count = key[order], end[order], np.append(count[order], 0)
+        after = follows(key, end)
+        after = np.append(np.where(after < 0, len(key), np.searchsorted(key, after)), len(key))
+        while (after < len(key)).any():
+            count, after = count + count[after], after[after]
+        return np.where(chunks > 0, count[np.searchsorted(key, first[:-1] << 32)], 0)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of every text; a null one has none."""

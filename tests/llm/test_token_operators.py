@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -57,6 +58,19 @@ def test_counts_equal_the_library(spark, docs, path, texts, expected):
     assert [tuple(r)[1:] for r in rows] == [(len((t or "").encode()), len(i), len(i) > 500) for t, i in zip(texts, expected[0])]
 
 
+@pytest.mark.parametrize("unit", ["a", "th", "ab", "aab", "lol", "é", "ha", "日", "x1", "the"])
+def test_a_word_of_many_chunks_takes_few_rounds(path, monkeypatch, unit):
+    monkeypatch.setattr(token_counts, "CHUNK", 7)
+    counter = token_counts.token_counter.__wrapped__(open(path, encoding="utf-8").read())
+    library, runs, run = Tokenizer.from_file(path), [], counter._run
+    monkeypatch.setattr(counter, "_run", lambda *args: runs.append(len(args[1])) or run(*args))
+    texts = [unit * n for n in (1, 20, 4001)]
+    got = counter.count(pa.array(texts)).tolist()
+    assert got == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    chunks = sum(-(-len(t.encode()) // 7) for t in texts)
+    assert len(runs) <= 25 and sum(runs) <= 25 * chunks
+
+
 def test_packing_places_every_token_once(spark, docs, path, expected):
     placed = packing.pack_documents(spark, docs, path, capacity=128)
     rows = placed.collect()
