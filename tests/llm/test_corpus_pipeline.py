@@ -1,5 +1,6 @@
 """The corpus pipeline on a small made-up corpus with odd rows and clashing column names."""
 
+import os
 import random
 
 import corpus_pipeline
@@ -82,3 +83,18 @@ def test_toxic_rows_go_by_their_own_text(spark, tmp_path):
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, data_root):
+    names = ["_id", "_a", "_b", "count", "keep", "starts", "component", "score"]
+    rows = [(i, f"A text of its own, number {i}, with {i * i} and {i ** 3}.", *names) for i in range(8)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        after = stage(spark, docs, os.path.join(data_root, "sf0.001"))
+        if name == "packing":
+            assert after.count() == 8
+            break
+        assert after.columns == docs.columns, name
+        kept = after.collect()
+        assert {r["doc_id"] for r in kept} == set(range(8)) and all(tuple(r)[2:] == tuple(names) for r in kept), name
+        docs = after
