@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +55,18 @@ def lapse_risks(daily: DataFrame) -> DataFrame:
     If all listeners of the past did the same, or there were none, habits tell nothing,
     and the risk of everyone is (lapsed + 1) / (listeners + 2).
     """
-    features = VectorAssembler(inputCols=list(HABITS), outputCol="features")
-    past, now = features.transform(listener_habits(daily, MONTH_DAYS)), features.transform(listener_habits(daily))
+    past, now = listener_habits(daily, MONTH_DAYS), listener_habits(daily)
     n, lapsed = past.agg(F.count("*"), F.coalesce(F.sum("lapsed"), F.lit(0.0))).first()
     if lapsed in (0, n):
         return now.select("user_id", F.lit((lapsed + 1) / (n + 2)).alias("risk"))
     least, most = (Matrices.dense(1, len(HABITS), bounds) for bounds in zip(*HABITS.values()))
-    model = LogisticRegression(labelCol="lapsed", lowerBoundsOnCoefficients=least, upperBoundsOnCoefficients=most).fit(past)
-    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("risk"))
+    model = LogisticRegression(labelCol="lapsed", lowerBoundsOnCoefficients=least, upperBoundsOnCoefficients=most).fit(
+        VectorAssembler(inputCols=list(HABITS), outputCol="features").transform(past)
+    )
+    odds = F.lit(float(model.intercept))
+    for habit, weight in zip(HABITS, model.coefficients.toArray()):
+        odds += float(weight) * F.col(habit)
+    return now.select("user_id", (1 / (1 + F.exp(-odds))).alias("risk"))
 
 
 def lapse_risk(spark: SparkSession, root: str) -> DataFrame:

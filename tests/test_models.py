@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from helpers import log_frame, play
@@ -74,6 +75,7 @@ def test_listeners_who_play_less_are_at_greater_risk(spark):
         rows += [play(userId=str(u), ts=day(d)) for d in ((40, 45, 50, 55) if keen else (55,))]  # before the last month
         rows += [play(userId=str(u), ts=day(d)) for d in ((3, 8, 20) if keen else (28,)) if keen or u % 4]
     rows += [play(userId="new", ts=day(1)), play(userId="", ts=day(1)), play(userId="later", ts=day(-5)), play(userId="none", ts=None)]
+    spark.range(3).observe(Observation(), F.count("*")).collect()  # sessions with observed queries can't ship some models
     daily = lapse.daily_plays(log_frame(spark, rows), lapse.KNOWN_UNTIL)
     risk = {r["user_id"]: r["risk"] for r in lapse.lapse_risks(daily).collect()}
     assert set(risk) == {str(u) for u in range(200)} | {"new"}
