@@ -27,13 +27,6 @@ def unique_key() -> Column:
     return F.monotonically_increasing_id()
 
 
-def _join_with_nulls(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Inner join on columns of one name in which a null equals a null."""
-    other = right.withColumnsRenamed({c: f"_sk_r_{c}" for c in cols})
-    on = [left[c].eqNullSafe(other[f"_sk_r_{c}"]) for c in cols]
-    return left.join(other, on).drop(*[f"_sk_r_{c}" for c in cols])
-
-
 def serial_key(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -55,36 +48,32 @@ def serial_key(
     sum within each group; each row adds its rank within its bucket.
     Exact repeats take consecutive ids in either order. A null in a group column
     is a value like any other and comes first.
+
+    Group and bucket are one struct column: ranking and adding offsets then need
+    the same distribution, so whole rows are shuffled once. Structs with equal
+    fields are equal, nulls included.
     """
-    groups = list(group_cols)
+    groups = [f"_sk_at.g{i}" for i in range(len(group_cols))]
     b = bucket if bucket is not None else F.lit(0).cast("long")
     # a null bucket sorts first, as a null ts does in the order
-    d = df.withColumn("_sk_bucket", F.coalesce(b.cast("long"), F.lit(-(2**63))))
-    counts = d.groupBy(*groups, "_sk_bucket").agg(F.count(F.lit(1)).alias("_sk_n"))
-    per_group = counts.groupBy(*groups).agg(F.sum("_sk_n").alias("_sk_gn"))
+    b = F.coalesce(b.cast("long"), F.lit(-(2**63)))
+    d = df.withColumn("_sk_at", F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols)], b.alias("bucket")))
+    counts = d.groupBy("_sk_at").agg(F.count(F.lit(1)).alias("_sk_n"))
+    counts = counts.withColumn("_sk_group", F.struct(*groups))
     before = Window.unboundedPreceding
-    group_off = per_group.withColumn(
-        "_sk_goff",
-        F.coalesce(
-            F.sum("_sk_gn").over(Window.orderBy(*groups).rowsBetween(before, -1)),
-            F.lit(0),
-        ),
-    ).drop("_sk_gn")
-    bucket_off = counts.withColumn(
-        "_sk_boff",
-        F.coalesce(
-            F.sum("_sk_n").over(
-                Window.partitionBy(*groups).orderBy("_sk_bucket").rowsBetween(before, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_sk_n")
-    offsets = _join_with_nulls(bucket_off, group_off, groups).select(
-        *groups, "_sk_bucket", (F.col("_sk_goff") + F.col("_sk_boff")).alias("_sk_base")
+    group_off = counts.groupBy("_sk_group").agg(F.sum("_sk_n").alias("_sk_gn")).select(
+        "_sk_group",
+        F.coalesce(F.sum("_sk_gn").over(Window.orderBy("_sk_group").rowsBetween(before, -1)), F.lit(0)).alias("_sk_goff"),
+    )
+    in_group = Window.partitionBy("_sk_group").orderBy("_sk_at.bucket").rowsBetween(before, -1)
+    bucket_off = counts.withColumn("_sk_boff", F.coalesce(F.sum("_sk_n").over(in_group), F.lit(0)))
+    offsets = bucket_off.join(group_off, "_sk_group").select(
+        "_sk_at", (F.col("_sk_goff") + F.col("_sk_boff")).alias("_sk_base")
     )
-    rank = F.row_number().over(Window.partitionBy(*groups, "_sk_bucket").orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy("_sk_at").orderBy(*order))
     return (
-        _join_with_nulls(d, offsets, [*groups, "_sk_bucket"])
-        .withColumn(name, (F.lit(start) + F.col("_sk_base") + rank - 1).cast("long"))
-        .drop("_sk_bucket", "_sk_base")
+        d.withColumn("_sk_rank", rank)
+        .join(offsets, "_sk_at")
+        .withColumn(name, (F.lit(start) + F.col("_sk_base") + F.col("_sk_rank") - 1).cast("long"))
+        .drop("_sk_at", "_sk_base", "_sk_rank")
     )

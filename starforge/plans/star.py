@@ -347,15 +347,15 @@ def songplays_keyed(
 ) -> DataFrame:
     """:func:`songplays_lookup` with a finished :func:`song_lookup_table`."""
     group = arrival_group or ["file_path"]
-    matched = attach_song(accepted_plays(plays), lookup)
     keyed = serial_key(
-        matched,
+        accepted_plays(plays),
         group,
         F.floor(F.col("ts") / 60000),
         [F.col(c) for c in ["ts", "sessionId", "itemInSession", *LOG_TIEBREAK]],
         start=start,
     )
-    return keyed.select(
+    # only now, as fewer columns are left to shuffle; a play has one match at most
+    return attach_song(keyed, lookup).select(
         "songplay_id",
         epoch_ms_to_timestamp("ts").alias("start_time"),
         text_to_int("userId").alias("user_id"),
