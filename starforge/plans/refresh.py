@@ -165,7 +165,7 @@ def fact_append_load(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     database = _fresh(spark, "facts")
     create_tables(spark, database, [FACT_SPEC])
-    fact = hashed_fact(spark, root)
+    fact = stored(hashed_fact(spark, root), "hashed_fact")
     load_append(fact, database, "songplays")
     load_append(fact, database, "songplays")
     return read_table(spark, database, "songplays")
@@ -176,7 +176,7 @@ def fact_replace_load(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     database = _fresh(spark, "facts")
     create_tables(spark, database, [FACT_SPEC])
-    fact = hashed_fact(spark, root)
+    fact = stored(hashed_fact(spark, root), "hashed_fact")
     load_append(fact.where(F.col("song_id").isNotNull()), database, "songplays")
     load_replace(fact, database, "songplays")
     load_replace(fact, database, "songplays")
