@@ -1,5 +1,7 @@
 """Writers and readers: refusing existing paths, partitions, buckets, JDBC."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -51,6 +53,20 @@ def test_partition_overwrite_is_repeatable(spark, odd):
     assert first == second == rows_of(songs)
 
 
+def test_small_folders_cost_few_files_and_parents(spark):
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(200).select("id", (F.col("id") % 20).alias("year"), F.concat(F.lit("A"), "id").alias("artist_id"))
+    path = scratch_path(spark, "small_folders")
+    overwrite_partitioned(rows, path, ["year", "artist_id"])
+    written = Path(path.removeprefix("file:"))
+    assert not list(written.rglob("*.crc"))
+    parts = list(written.rglob("*.parquet"))
+    assert len(parts) == 200
+    # tasks hold neighbouring folders, so few of them make the same parent folder
+    made = {(p.name.split("-")[1], p.parent.parent.name) for p in parts}
+    assert 20 <= len(made) < 20 + n
+
+
 def test_lake_export_refuses_existing_outputs(spark, odd):
     out = scratch_path(spark, "lake")
     cat, log = tables.song_catalog(spark, odd), tables.activity_log(spark, odd)
