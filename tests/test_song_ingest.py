@@ -29,6 +29,26 @@ def test_a_batch_writes_only_its_own_artists(spark):
     assert sorted((r["artist_id"], r["name"]) for r in found) == [("A", "old"), ("B", "new")]
 
 
+def test_arrival_times_do_not_shuffle_the_batch(spark):
+    batch = songs(spark, "new", "A", "B")
+    listing = spark.range(1000).selectExpr("concat('song_data/', id, '.json') AS file_path", "timestamp'2018-11-02' AS modified_at")
+    listing = listing.union(spark.sql("SELECT 'song_data/new.json', timestamp'2018-11-03'"))
+    seen = []
+
+    class Folder(ingest.SongBatchFolder):
+        def fold(self, records, batch_id):
+            plan = records._jdf.queryExecution().executedPlan().toString()
+            seen.append(("BroadcastHashJoin" in plan, "SortMergeJoin" in plan, [r["modified_at"] for r in records.collect()]))
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large listing
+    try:
+        Folder(scratch_path(spark, "dims"), listing)(batch, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert seen == [(True, False, [dt.datetime(2018, 11, 3)] * 2)]
+
+
 def test_listing_many_folders_takes_few_tasks(spark):
     prepare(spark)
     tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
